@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 # Settings every job of this package relies on: ANSI casts (strict parsing),
 # zone-less wall-clock times in UTC, and adaptive execution so that joins
 # whose build side turns out small at run time become broadcast joins, and
-# skewed shuffle partitions are split.
+# skewed shuffle partitions are split. The small minimum partition size
+# lets adaptive execution keep several writer tasks on small inputs; on
+# large inputs the advisory size (64 MB) decides as usual.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
 }
