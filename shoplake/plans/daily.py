@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.plans.curate import curated_sales, product_rows
+from shoplake.plans.curate import CURATED_TABLES_SQL, curated_sales, product_rows
 from shoplake.plans.ingest import (
     rejected_catalog_batches,
     rejected_sales_batches,
@@ -195,3 +195,24 @@ def run_daily_load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     run_daily_load(wh, read_landing_table(spark, folder, "txn_landing"),
                    read_landing_table(spark, folder, "catalog_landing"))
     return combined_reports(wh)
+
+
+# DuckDB statement of the combined reports after a full load, used to test
+# the warehouse path end to end.
+DAILY_LOAD_AND_REPORT_SQL = CURATED_TABLES_SQL + """,
+by_product AS (
+    SELECT m.product_id, COALESCE(SUM(s.quantity * s.price), 0.0) AS v
+    FROM products m LEFT JOIN curated_sales s ON m.product_id = s.product_id
+    GROUP BY m.product_id ORDER BY v DESC, m.product_id ASC NULLS LAST LIMIT 2
+),
+by_customer AS (
+    SELECT customer_id, COALESCE(SUM(quantity * price), 0.0) / NULLIF(COUNT(transaction_id), 0) AS v
+    FROM curated_sales GROUP BY customer_id
+),
+by_category AS (
+    SELECT m.category, COALESCE(SUM(s.quantity * s.price), 0.0) AS v
+    FROM products m LEFT JOIN curated_sales s ON m.product_id = s.product_id GROUP BY m.category
+)
+SELECT 'top_products' AS report, product_id AS group_key, v AS value FROM by_product
+UNION ALL SELECT 'average_order_value', customer_id, v FROM by_customer
+UNION ALL SELECT 'revenue_by_category', category, v FROM by_category"""
