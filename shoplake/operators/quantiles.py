@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +47,19 @@ def exact_quantiles(spark: SparkSession, df: DataFrame, column: str,
     brackets with their counts. The sketch bounds the rank error by
     N/accuracy, so a bracket holds about 4N/accuracy rows; if a bracket ever
     misses its rank, its width is quadrupled and the passes repeated.
+    The column is persisted for the passes (one value per input row; a lost
+    executor's share is recomputed from lineage).
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    values = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _exact_from(spark, values, probabilities, accuracy)
+    finally:
+        values.unpersist()
+
+
+def _exact_from(spark: SparkSession, values: DataFrame, probabilities: Sequence[float],
+                accuracy: int) -> DataFrame:
     probs = [float(p) for p in probabilities]
     n = None
     slack = {p: 2.0 / accuracy for p in probs}

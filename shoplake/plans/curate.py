@@ -27,7 +27,8 @@ def curated_sales(raw_sales: DataFrame) -> DataFrame:
 
 def observed_prices(curated: DataFrame) -> DataFrame:
     """Highest sale price above 0 per load date and product:
-    ``load_date, product_id, observed_price``."""
+    ``load_date, product_id, observed_price``. Repeated rows do not change
+    a maximum, so raw (not yet deduplicated) sales give the same result."""
     return (curated.where(F.col("price") > 0)
             .groupBy("load_date", "product_id")
             .agg(F.max("price").alias("observed_price")))

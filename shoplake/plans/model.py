@@ -27,11 +27,17 @@ class SalesModel:
 
 
 def model_from_landing(txn_landing: DataFrame, catalog_landing: DataFrame) -> SalesModel:
-    """Load every batch once and curate every loaded date once."""
+    """Load every batch once and curate every loaded date once.
+
+    Repricing takes the highest positive sale price of a date; a maximum is
+    the same over the raw rows as over their distinct rows, so the product
+    rows read the raw sales and the plan shuffles the sales for the
+    deduplication only once.
+    """
     rs = raw_sales(txn_landing)
     rc = raw_catalog(catalog_landing)
     s = curated_sales(rs)
-    return SalesModel(rs, rc, s, product_rows(rc, s))
+    return SalesModel(rs, rc, s, product_rows(rc, rs))
 
 
 def model_at(spark: SparkSession, folder: str) -> SalesModel:
@@ -63,4 +69,4 @@ def run_curate_products(spark: SparkSession, folder: str) -> DataFrame:
 def run_price_reconciliation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Listed, observed and kept price of every valid catalog row per date."""
     m = model_at(spark, folder)
-    return price_reconciliation(m.raw_catalog, m.sales)
+    return price_reconciliation(m.raw_catalog, m.raw_sales)
