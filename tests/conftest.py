@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shoplake.session import build_session  # noqa: E402
+from shoplake.session import build_session
 
 LANDING_TXN_DDL = ("transaction_id STRING, customer_id STRING, product_id STRING, quantity INT, "
                    "price DOUBLE, timestamp STRING, load_date DATE, source_file STRING")
