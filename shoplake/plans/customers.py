@@ -111,6 +111,27 @@ def average_order_value_by_month(sales: DataFrame) -> DataFrame:
                       F.try_divide("spend", "counted_ids").alias("average_order"), "customers")
 
 
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Per first-purchase month (cohort) and months since it: how many of the
+    cohort's customers bought in that month, and their share of the cohort.
+
+    Sales are first reduced to distinct (customer, month) pairs, so a heavy
+    customer contributes at most one row per month to the joins.
+    """
+    active = (sales.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+              .select("customer_id", calendar_month("timestamp").alias("month")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offset = (F.year("month") * 12 + F.month("month")
+              - F.year("cohort_month") * 12 - F.month("cohort_month"))
+    counts = (active.join(first, "customer_id")
+              .groupBy("cohort_month", offset.cast("int").alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    return (counts.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since_first", "customers", "cohort_size",
+                    (F.col("customers") / F.col("cohort_size")).alias("retention")))
+
+
 def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return customer_rfm(model_at(spark, folder).sales)
 
@@ -119,6 +140,10 @@ def run_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_active_customers(model_at(spark, folder).sales)
 
 
+def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohort_retention(model_at(spark, folder).sales)
+
+
 def run_repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_customers(model_at(spark, folder).sales)
 
@@ -165,6 +190,19 @@ SELECT a.month, COUNT(*) AS active_customers,
        COUNT(*) FILTER (WHERE f.month = a.month) AS new_customers
 FROM active a JOIN firsts f USING (customer_id) GROUP BY a.month"""
 
+CUSTOMER_COHORT_RETENTION_SQL = CURATED_TABLES_SQL + """,
+active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', timestamp) AS DATE) AS month
+    FROM curated_sales WHERE customer_id IS NOT NULL AND timestamp IS NOT NULL
+),
+firsts AS (SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT f.cohort_month,
+       CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since_first,
+       COUNT(*) AS customers, s.cohort_size, COUNT(*) / s.cohort_size AS retention
+FROM active a JOIN firsts f USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY f.cohort_month, months_since_first, s.cohort_size"""
+
 REPEAT_CUSTOMERS_SQL = CURATED_TABLES_SQL + """,
 per AS (
     SELECT customer_id, COUNT(DISTINCT CAST(timestamp AS DATE)) AS days

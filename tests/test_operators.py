@@ -116,3 +116,31 @@ def test_id_format_violations(spark):
         ("txn_landing", "customer_id", "C00000000 ", 1),
         ("txn_landing", "product_id", "p000000001", 1),
         ("txn_landing", "transaction_id", "not-a-uuid", 1)]
+
+
+def test_cohort_retention_matches_brute_force(spark):
+    from shoplake.plans.customers import customer_cohort_retention
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        month = rng.randint(1, 6)
+        rows.append((f"t{i}", rng.choice(["C1", "C2", "C3", "C4", None]), "P", 1, 1.0,
+                     f"2024-0{month}-1{rng.randint(0, 9)}T10:00:00"))
+    rows.append(("x", "C9", "P", 1, 1.0, None))
+    m = model_from_landing(sales_landing(spark, rows), catalog_landing(spark, []))
+    active = {}
+    for _, c, _, _, _, ts in rows:
+        if c and ts:
+            active.setdefault(c, set()).add(int(ts[5:7]))
+    expected = {}
+    for c, months in active.items():
+        first = min(months)
+        for mth in months:
+            key = (dt.date(2024, first, 1), mth - first)
+            expected[key] = expected.get(key, 0) + 1
+    sizes = {}
+    for c, months in active.items():
+        sizes[dt.date(2024, min(months), 1)] = sizes.get(dt.date(2024, min(months), 1), 0) + 1
+    got = {(r.cohort_month, r.months_since_first): (r.customers, r.cohort_size)
+           for r in customer_cohort_retention(m.sales).collect()}
+    assert got == {k: (v, sizes[k[0]]) for k, v in expected.items()}
