@@ -35,9 +35,10 @@ def catalog_row_rejected(landing: DataFrame) -> Column:
             | too_long(landing["category"], MAX_TEXT_LENGTH))
 
 
-def typed_sales(landing: DataFrame) -> DataFrame:
+def typed_sales(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed sale records in the raw table's shape: columns by name, extra
-    fields dropped, event time parsed (NULL stays NULL)."""
+    fields dropped (except those named in ``keep``), event time parsed
+    (NULL stays NULL)."""
     return landing.select(
         F.col("transaction_id").cast("string"),
         F.col("customer_id").cast("string"),
@@ -46,6 +47,7 @@ def typed_sales(landing: DataFrame) -> DataFrame:
         F.col("price").cast("double"),
         event_time_or_null(F.col("timestamp")).alias("timestamp"),
         F.col("load_date").cast("date"),
+        *keep,
     )
 
 
