@@ -7,6 +7,7 @@ from shoplake.functions.columns import (
     amount,
     bad_event_time,
     bad_price_text,
+    batch_date,
     calendar_month,
     event_time_or_null,
     id_format_ok,

@@ -102,6 +102,12 @@ def reconcile_price(observed: Column | str, listed: Column | str) -> Column:
     return F.coalesce(_col(observed), _col(listed))
 
 
+def batch_date(instant: Column | str) -> Column:
+    """Calendar date of a zone-less instant (e.g. a file's arrival time),
+    taken as it reads in UTC; never the wall clock of the machine."""
+    return F.to_date(_col(instant))
+
+
 def calendar_month(ts: Column | str) -> Column:
     """First day of the calendar month of a zone-less timestamp."""
     return F.trunc(F.to_date(_col(ts)), "month")
