@@ -119,3 +119,20 @@ def test_combined_reports_have_three_reports(spark):
     rows = daily.combined_reports(wh).collect()
     assert {r.report for r in rows} == set(daily.REPORT_NAMES)
     assert len(rows) == 2 + 3 + 3
+
+
+def test_command_line_load_and_reports(spark, tmp_path):
+    from shoplake import cli
+
+    txn, cat = landing(spark)
+    landing_dir = tmp_path / "landing"
+    txn.write.parquet(str(landing_dir / "txn_landing.parquet"))
+    cat.write.parquet(str(landing_dir / "catalog_landing.parquet"))
+    db = daily.unique_name("cli")
+    location = str(tmp_path / "wh.db")
+    cli.main(["daily-load", "--landing", str(landing_dir), "--database", db, "--location", location])
+    cli.main(["restart", "--landing", str(landing_dir), "--database", db, "--location", location,
+              "--from-date", DAY1.isoformat()])
+    cli.main(["reports", "--database", db, "--location", location, "--out", str(tmp_path / "out")])
+    top = spark.read.parquet(str(tmp_path / "out" / "top_products")).collect()
+    assert sorted((r.product_id, r.sales_volume) for r in top) == ONE_RUN[0]
