@@ -18,6 +18,8 @@ QUANTILE_SCHEMA = T.StructType([
 
 # Sketch accuracy of the quantile passes: rank error at most N/ACCURACY.
 APPROX_ACCURACY = 10_000
+# Most values an exact quantile search brings to the driver at once.
+MAX_COLLECTED_VALUES = 100_000
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
@@ -38,61 +40,71 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
 
 
 def exact_quantiles(spark: SparkSession, df: DataFrame, column: str,
-                    probabilities: Sequence[float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                    probabilities: Sequence[float], accuracy: int = APPROX_ACCURACY,
+                    max_collect: int = MAX_COLLECTED_VALUES) -> DataFrame:
     """Exact nearest-rank quantiles: the value at rank ceil(p*N), 1-based.
 
-    No task and no driver ever holds the whole column. A sketch pass brackets
-    each target rank between two values; a second pass counts the values
-    below each bracket and returns only the distinct values inside the
-    brackets with their counts. The sketch bounds the rank error by
-    N/accuracy, so a bracket holds about 4N/accuracy rows; if a bracket ever
-    misses its rank, its width is quadrupled and the passes repeated.
-    The column is persisted for the passes (one value per input row; a lost
-    executor's share is recomputed from lineage).
+    No task and no driver ever holds the whole column. Each target rank is
+    searched in a window of values that starts as the whole column: a
+    sketch pass over the window brackets the rank between two of its
+    values, one counting pass checks the bracket, and the window becomes the
+    values strictly between the bracket's ends. The sketch's rank error is
+    at most (window size)/accuracy, so every pass shrinks the window by a
+    factor of about accuracy/4; a bracket that misses is widened fourfold.
+    Once at most ``max_collect`` values are left, their distinct values and
+    counts are the only rows that reach the driver, so the driver's share
+    stays bounded whatever N is. The column is persisted for the passes (a
+    lost executor's share is recomputed from lineage).
     """
     values = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        return _exact_from(spark, values, probabilities, accuracy)
+        n = values.count()
+        probs = [float(p) for p in probabilities]
+        if n == 0:
+            return spark.createDataFrame([(p, None) for p in probs], QUANTILE_SCHEMA)
+        found = [(p, _value_at_rank(values, max(1, math.ceil(Decimal(repr(p)) * n)), n,
+                                    accuracy, max_collect)) for p in probs]
+        return spark.createDataFrame(found, QUANTILE_SCHEMA)
     finally:
         values.unpersist()
 
 
-def _exact_from(spark: SparkSession, values: DataFrame, probabilities: Sequence[float],
-                accuracy: int) -> DataFrame:
-    probs = [float(p) for p in probabilities]
-    n = None
-    slack = {p: 2.0 / accuracy for p in probs}
-    result: dict[float, float] = {}
-    while len(result) < len(probs):
-        todo = [p for p in probs if p not in result]
-        edges = sorted({min(1.0, max(0.0, p + s * slack[p])) for p in todo for s in (-1, 1)})
-        head = values.agg(F.count(F.lit(1)).alias("n"),
-                          F.percentile_approx("v", edges, accuracy).alias("q")).first()
-        n = head["n"]
-        if n == 0:
-            return spark.createDataFrame([(p, None) for p in probs], QUANTILE_SCHEMA)
-        at = dict(zip(edges, head["q"]))
-        bracket = {p: (at[min(1.0, max(0.0, p - slack[p]))], at[min(1.0, max(0.0, p + slack[p]))])
-                   for p in todo}
-        below = values.agg(*[F.count(F.when(F.col("v") < bracket[p][0], 1)).alias(f"b{i}")
-                             for i, p in enumerate(todo)]).first()
-        inside = None
-        for p in todo:
-            cond = F.col("v").between(bracket[p][0], bracket[p][1])
-            inside = cond if inside is None else inside | cond
-        counts = sorted((r["v"], r["c"]) for r in
-                        values.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect())
-        for i, p in enumerate(todo):
-            lo, hi = bracket[p]
-            rank = max(1, math.ceil(Decimal(repr(p)) * n))
-            seen = below[f"b{i}"]
-            for v, c in counts:
-                if lo <= v <= hi:
-                    seen += c
-                    if seen >= rank:
-                        result[p] = v
-                        break
-            if p not in result:
-                slack[p] *= 4
-    return spark.createDataFrame([(p, result[p]) for p in probs], QUANTILE_SCHEMA)
+def _value_at_rank(values: DataFrame, rank: int, n: int, accuracy: int,
+                   max_collect: int) -> float:
+    """The ``rank``-th smallest value (1-based) of ``values.v``."""
+    lo = hi = None       # the window is the open interval (lo, hi); None = unbounded
+    below, size = 0, n   # values under the window, values inside it
+    slack = 2.0 / accuracy
+    while True:
+        window = values
+        if lo is not None:
+            window = window.where(F.col("v") > lo)
+        if hi is not None:
+            window = window.where(F.col("v") < hi)
+        if size <= max_collect:
+            seen = below
+            for v, c in sorted((r["v"], r["c"]) for r in window.groupBy("v")
+                               .agg(F.count(F.lit(1)).alias("c")).collect()):
+                seen += c
+                if seen >= rank:
+                    return v
+            raise AssertionError("rank outside the counted window")
+        target = (rank - below) / size
+        edges = [min(1.0, max(0.0, target - slack)), min(1.0, max(0.0, target + slack))]
+        a, b = window.agg(F.percentile_approx("v", edges, accuracy).alias("q")).first()["q"]
+        c = window.agg(F.count(F.when(F.col("v") < a, 1)).alias("lt_a"),
+                       F.count(F.when(F.col("v") == a, 1)).alias("eq_a"),
+                       F.count(F.when(F.col("v") <= b, 1)).alias("le_b"),
+                       F.count(F.when(F.col("v") == b, 1)).alias("eq_b")).first()
+        r = rank - below
+        if r <= c["lt_a"] or r > c["le_b"]:
+            slack *= 4
+            continue
+        if r <= c["lt_a"] + c["eq_a"]:
+            return a
+        if r > c["le_b"] - c["eq_b"]:
+            return b
+        below += c["lt_a"] + c["eq_a"]
+        size = c["le_b"] - c["eq_b"] - c["lt_a"] - c["eq_a"]
+        lo, hi = a, b

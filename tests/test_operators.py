@@ -45,6 +45,26 @@ def test_exact_quantiles_with_heavy_ties_and_small_sketch(spark):
     assert got == {p: nearest_rank(values, p) for p in PROBS}
 
 
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-20, 20).map(float)), min_size=1, max_size=200))
+def test_exact_quantiles_narrow_when_the_window_is_over_the_collect_bound(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
+    got = {r.p: r.value for r in
+           exact_quantiles(spark, df, "v", PROBS, accuracy=10, max_collect=3).collect()}
+    assert got == {p: nearest_rank(values, p) for p in PROBS}
+
+
+def test_exact_quantiles_narrow_over_wide_spread_and_one_hot_value(spark):
+    rng = random.Random(11)
+    # one value holds a third of the rows; the rest spread widely
+    values = [7.0 if i % 3 == 0 else rng.uniform(-1e6, 1e6) for i in range(4000)]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
+    probs = (0.001, 0.3, 0.5, 0.9, 0.99, 1.0)
+    got = {r.p: r.value for r in
+           exact_quantiles(spark, df, "v", probs, accuracy=20, max_collect=50).collect()}
+    assert got == {p: nearest_rank(values, p) for p in probs}
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     values = [float(i % 997) for i in range(5000)]
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
