@@ -1,0 +1,35 @@
+"""Grouped aggregates together with an exact count of distinct values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# How a per-(key, value) partial result rolls up to the key: counts and sums
+# add up, minima and maxima take their own extreme.
+_ROLLUPS = {"sum": F.sum, "min": F.min, "max": F.max}
+
+_VALUE = "_distinct_value"
+
+
+def aggregate_with_distinct_count(df: DataFrame, keys: Sequence[str], distinct: Column,
+                                  distinct_name: str,
+                                  parts: Sequence[tuple[str, Column, str]]) -> DataFrame:
+    """Group ``df`` by ``keys``; compute each ``(name, aggregate, rollup)`` of
+    ``parts`` and the number of distinct non-NULL values of ``distinct``.
+
+    Spark plans a distinct count next to other aggregates by expanding every
+    input row once per aggregate group before the shuffle. Here the rows are
+    first aggregated per key and distinct value, then per key: both levels
+    are partially aggregated on the map side, nothing is expanded, and a key
+    holding a large share of the rows is spread over its distinct values in
+    the first shuffle. ``rollup`` is ``"sum"`` for counts and sums, ``"min"``
+    or ``"max"`` for extremes. Columns come out as keys, parts, distinct count.
+    """
+    inner = df.groupBy(*[F.col(k) for k in keys], distinct.alias(_VALUE)).agg(
+        *[agg.alias(name) for name, agg, _ in parts])
+    return inner.groupBy(*keys).agg(
+        *[_ROLLUPS[rollup](name).alias(name) for name, _, rollup in parts],
+        F.count(_VALUE).alias(distinct_name))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import amount, calendar_month, zero_if_null
+from shoplake.operators.distinct_counts import aggregate_with_distinct_count
 from shoplake.operators.quantiles import approx_quantiles, exact_quantiles
 from shoplake.operators.ranking import top_k
 from shoplake.plans.curate import CURATED_TABLES_SQL
@@ -29,13 +30,15 @@ def customer_rfm(sales: DataFrame) -> DataFrame:
     load date of all sales, a scalar computed once and broadcast.
     """
     latest_load = sales.agg(F.max("load_date")).scalar()
-    per = (sales.where(F.col("customer_id").isNotNull())
-           .groupBy("customer_id")
-           .agg(F.min("timestamp").alias("first_purchase"),
-                F.max("timestamp").alias("last_purchase"),
-                F.count_distinct(F.to_date("timestamp")).alias("active_days"),
-                F.count(F.lit(1)).alias("sales"),
-                zero_if_null(F.sum(amount())).alias("spend")))
+    per = aggregate_with_distinct_count(
+        sales.where(F.col("customer_id").isNotNull()), ["customer_id"],
+        F.to_date("timestamp"), "active_days",
+        [("first_purchase", F.min("timestamp"), "min"),
+         ("last_purchase", F.max("timestamp"), "max"),
+         ("sales", F.count(F.lit(1)), "sum"),
+         ("spend", F.sum(amount()), "sum")],
+    ).select("customer_id", "first_purchase", "last_purchase", "active_days", "sales",
+             zero_if_null("spend").alias("spend"))
     return per.withColumn(
         "recency_days", F.date_diff(latest_load, F.to_date("last_purchase")).cast("int"))
 
@@ -67,11 +70,13 @@ def repeat_customers(sales: DataFrame) -> DataFrame:
 def customer_sales_summary(sales: DataFrame) -> DataFrame:
     """Per customer (NULL one group): rows, counted ids, distinct transactions,
     spend and the average order value of :func:`average_order_value`."""
-    per = sales.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("transaction_id").alias("counted_ids"),
-        F.count_distinct("transaction_id").alias("distinct_transactions"),
-        zero_if_null(F.sum(amount())).alias("spend"))
+    per = aggregate_with_distinct_count(
+        sales, ["customer_id"], F.col("transaction_id"), "distinct_transactions",
+        [("rows", F.count(F.lit(1)), "sum"),
+         ("counted_ids", F.count("transaction_id"), "sum"),
+         ("spend", F.sum(amount()), "sum")],
+    ).select("customer_id", "rows", "counted_ids", "distinct_transactions",
+             zero_if_null("spend").alias("spend"))
     return per.withColumn("average_order", F.try_divide("spend", "counted_ids"))
 
 
@@ -103,10 +108,12 @@ def approx_distinct_customers_by_day(sales: DataFrame) -> DataFrame:
 
 def average_order_value_by_month(sales: DataFrame) -> DataFrame:
     """Shop-wide average order value per calendar month of the sale."""
-    per = (sales.withColumn("month", calendar_month("timestamp")).groupBy("month")
-           .agg(zero_if_null(F.sum(amount())).alias("spend"),
-                F.count("transaction_id").alias("counted_ids"),
-                F.count_distinct("customer_id").alias("customers")))
+    per = aggregate_with_distinct_count(
+        sales.withColumn("month", calendar_month("timestamp")), ["month"],
+        F.col("customer_id"), "customers",
+        [("spend", F.sum(amount()), "sum"),
+         ("counted_ids", F.count("transaction_id"), "sum")],
+    ).select("month", zero_if_null("spend").alias("spend"), "counted_ids", "customers")
     return per.select("month", "spend", "counted_ids",
                       F.try_divide("spend", "counted_ids").alias("average_order"), "customers")
 

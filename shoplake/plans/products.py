@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import amount, zero_if_null
+from shoplake.operators.distinct_counts import aggregate_with_distinct_count
 from shoplake.operators.ranking import top_k
 from shoplake.plans.curate import CURATED_TABLES_SQL, observed_price_range
 from shoplake.plans.model import model_at
@@ -27,11 +28,13 @@ def product_returns(sales: DataFrame) -> DataFrame:
 
 def product_sales_summary(sales: DataFrame) -> DataFrame:
     """Per sold product, from the sales alone (each sale counted once)."""
-    return sales.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum("quantity").cast("long").alias("units"),
-        zero_if_null(F.sum(amount())).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"))
+    return aggregate_with_distinct_count(
+        sales, ["product_id"], F.col("customer_id"), "customers",
+        [("sales", F.count(F.lit(1)), "sum"),
+         ("units", F.sum("quantity"), "sum"),
+         ("revenue", F.sum(amount()), "sum")],
+    ).select("product_id", "sales", F.col("units").cast("long").alias("units"),
+             zero_if_null("revenue").alias("revenue"), "customers")
 
 
 def new_listings_by_date(products: DataFrame) -> DataFrame:

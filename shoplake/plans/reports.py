@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import amount, calendar_month, zero_if_null
+from shoplake.operators.distinct_counts import aggregate_with_distinct_count
 from shoplake.operators.pairing import listings_by_product, paired, sales_by_product
 from shoplake.operators.ranking import top_k, top_k_per_group
 from shoplake.plans.curate import CURATED_TABLES_SQL
@@ -154,10 +155,10 @@ def unlisted_product_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales of products no product row lists (a padded or lower-case
     variant of a listed id counts as unlisted); NULL ids are one group.
     Sales are aggregated per product first, then anti-joined."""
-    per_product = sales.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("sales"),
-        zero_if_null(F.sum(amount())).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"))
+    per_product = aggregate_with_distinct_count(
+        sales, ["product_id"], F.col("customer_id"), "customers",
+        [("sales", F.count(F.lit(1)), "sum"), ("revenue", F.sum(amount()), "sum")],
+    ).select("product_id", "sales", zero_if_null("revenue").alias("revenue"), "customers")
     listed = products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
     return per_product.join(listed, "product_id", "left_anti")
 

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import amount, zero_if_null
+from shoplake.operators.distinct_counts import aggregate_with_distinct_count
 from shoplake.plans.curate import CURATED_TABLES_SQL
 from shoplake.plans.model import model_at
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Per load date of the curated sales: rows, revenue and distinct customers."""
-    return sales.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("sales"),
-        zero_if_null(F.sum(amount())).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"))
+    return aggregate_with_distinct_count(
+        sales, ["load_date"], F.col("customer_id"), "customers",
+        [("sales", F.count(F.lit(1)), "sum"), ("revenue", F.sum(amount()), "sum")],
+    ).select("load_date", "sales", zero_if_null("revenue").alias("revenue"), "customers")
 
 
 def revenue_by_event_day(sales: DataFrame) -> DataFrame:
@@ -30,11 +31,12 @@ def revenue_by_event_day(sales: DataFrame) -> DataFrame:
 
 def sales_by_hour_of_day(sales: DataFrame) -> DataFrame:
     """Per hour of the day (0-23, no zone shift): rows, revenue, customers."""
-    return (sales.where(F.col("timestamp").isNotNull())
-            .groupBy(F.hour("timestamp").cast("int").alias("hour")).agg(
-                F.count(F.lit(1)).alias("sales"),
-                zero_if_null(F.sum(amount())).alias("revenue"),
-                F.count_distinct("customer_id").alias("customers")))
+    hourly = (sales.where(F.col("timestamp").isNotNull())
+              .withColumn("hour", F.hour("timestamp").cast("int")))
+    return aggregate_with_distinct_count(
+        hourly, ["hour"], F.col("customer_id"), "customers",
+        [("sales", F.count(F.lit(1)), "sum"), ("revenue", F.sum(amount()), "sum")],
+    ).select("hour", "sales", zero_if_null("revenue").alias("revenue"), "customers")
 
 
 def run_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
