@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,15 +47,17 @@ def exact_quantiles(spark: SparkSession, df: DataFrame, column: str,
 
     No task and no driver ever holds the whole column. Each target rank is
     searched in a window of values that starts as the whole column: a
-    sketch pass over the window brackets the rank between two of its
-    values, one counting pass checks the bracket, and the window becomes the
-    values strictly between the bracket's ends. The sketch's rank error is
-    at most (window size)/accuracy, so every pass shrinks the window by a
-    factor of about accuracy/4; a bracket that misses is widened fourfold.
-    Once at most ``max_collect`` values are left, their distinct values and
+    sketch over the window brackets the rank between two of its values, a
+    counting pass checks the bracket, and the window becomes the values
+    strictly between the bracket's ends. The sketch's rank error is at most
+    (window size)/accuracy, so every round shrinks a window by a factor of
+    about accuracy/4; a bracket that misses is widened fourfold. Once a
+    window holds at most ``max_collect`` values, its distinct values and
     counts are the only rows that reach the driver, so the driver's share
-    stays bounded whatever N is. The column is persisted for the passes (a
-    lost executor's share is recomputed from lineage).
+    stays bounded whatever N is. All ranks move together: a round is one
+    sketch job and one counting job, and the small windows are fetched in
+    one job. The column is persisted for the passes (a lost executor's
+    share is recomputed from lineage).
     """
     values = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -63,48 +66,87 @@ def exact_quantiles(spark: SparkSession, df: DataFrame, column: str,
         probs = [float(p) for p in probabilities]
         if n == 0:
             return spark.createDataFrame([(p, None) for p in probs], QUANTILE_SCHEMA)
-        found = [(p, _value_at_rank(values, max(1, math.ceil(Decimal(repr(p)) * n)), n,
-                                    accuracy, max_collect)) for p in probs]
-        return spark.createDataFrame(found, QUANTILE_SCHEMA)
+        searches = [_RankSearch(max(1, math.ceil(Decimal(repr(p)) * n)), n, 2.0 / accuracy)
+                    for p in probs]
+        _resolve(values, searches, accuracy, max_collect)
+        return spark.createDataFrame([(p, s.value) for p, s in zip(probs, searches)],
+                                     QUANTILE_SCHEMA)
     finally:
         values.unpersist()
 
 
-def _value_at_rank(values: DataFrame, rank: int, n: int, accuracy: int,
-                   max_collect: int) -> float:
-    """The ``rank``-th smallest value (1-based) of ``values.v``."""
-    lo = hi = None       # the window is the open interval (lo, hi); None = unbounded
-    below, size = 0, n   # values under the window, values inside it
-    slack = 2.0 / accuracy
+@dataclass
+class _RankSearch:
+    """The search for one rank: the open window (lo, hi) (None = unbounded),
+    how many values lie under it and in it, and the sketch slack."""
+
+    rank: int
+    size: int
+    slack: float
+    below: int = 0
+    lo: float | None = None
+    hi: float | None = None
+    value: float | None = None
+    done: bool = False
+
+    def window(self) -> Column:
+        cond = F.lit(True)
+        if self.lo is not None:
+            cond = cond & (F.col("v") > self.lo)
+        if self.hi is not None:
+            cond = cond & (F.col("v") < self.hi)
+        return cond
+
+
+def _resolve(values: DataFrame, searches: list[_RankSearch], accuracy: int,
+             max_collect: int) -> None:
     while True:
-        window = values
-        if lo is not None:
-            window = window.where(F.col("v") > lo)
-        if hi is not None:
-            window = window.where(F.col("v") < hi)
-        if size <= max_collect:
-            seen = below
-            for v, c in sorted((r["v"], r["c"]) for r in window.groupBy("v")
-                               .agg(F.count(F.lit(1)).alias("c")).collect()):
-                seen += c
-                if seen >= rank:
-                    return v
-            raise AssertionError("rank outside the counted window")
-        target = (rank - below) / size
-        edges = [min(1.0, max(0.0, target - slack)), min(1.0, max(0.0, target + slack))]
-        a, b = window.agg(F.percentile_approx("v", edges, accuracy).alias("q")).first()["q"]
-        c = window.agg(F.count(F.when(F.col("v") < a, 1)).alias("lt_a"),
-                       F.count(F.when(F.col("v") == a, 1)).alias("eq_a"),
-                       F.count(F.when(F.col("v") <= b, 1)).alias("le_b"),
-                       F.count(F.when(F.col("v") == b, 1)).alias("eq_b")).first()
-        r = rank - below
-        if r <= c["lt_a"] or r > c["le_b"]:
-            slack *= 4
+        active = [s for s in searches if not s.done]
+        if not active:
+            return
+        small = [s for s in active if s.size <= max_collect]
+        if small:
+            inside = small[0].window()
+            for s in small[1:]:
+                inside = inside | s.window()
+            counts = sorted((r["v"], r["c"]) for r in values.where(inside).groupBy("v")
+                            .agg(F.count(F.lit(1)).alias("c")).collect())
+            for s in small:
+                seen = s.below
+                for v, c in counts:
+                    if (s.lo is None or v > s.lo) and (s.hi is None or v < s.hi):
+                        seen += c
+                        if seen >= s.rank:
+                            s.value, s.done = v, True
+                            break
+                if not s.done:
+                    raise AssertionError("rank outside the counted window")
+        big = [s for s in active if s.size > max_collect]
+        if not big:
             continue
-        if r <= c["lt_a"] + c["eq_a"]:
-            return a
-        if r > c["le_b"] - c["eq_b"]:
-            return b
-        below += c["lt_a"] + c["eq_a"]
-        size = c["le_b"] - c["eq_b"] - c["lt_a"] - c["eq_a"]
-        lo, hi = a, b
+        sketches = values.agg(*[
+            F.percentile_approx(F.when(s.window(), F.col("v")),
+                                [min(1.0, max(0.0, t - s.slack)), min(1.0, max(0.0, t + s.slack))],
+                                accuracy).alias(f"q{i}")
+            for i, (s, t) in enumerate((s, (s.rank - s.below) / s.size) for s in big)]).first()
+        brackets = [sketches[f"q{i}"] for i in range(len(big))]
+        stats = values.agg(*[
+            agg for i, (s, (a, b)) in enumerate(zip(big, brackets)) for agg in (
+                F.count(F.when(s.window() & (F.col("v") < a), 1)).alias(f"lt_a{i}"),
+                F.count(F.when(s.window() & (F.col("v") == a), 1)).alias(f"eq_a{i}"),
+                F.count(F.when(s.window() & (F.col("v") <= b), 1)).alias(f"le_b{i}"),
+                F.count(F.when(s.window() & (F.col("v") == b), 1)).alias(f"eq_b{i}"))]).first()
+        for i, (s, (a, b)) in enumerate(zip(big, brackets)):
+            lt_a, eq_a = stats[f"lt_a{i}"], stats[f"eq_a{i}"]
+            le_b, eq_b = stats[f"le_b{i}"], stats[f"eq_b{i}"]
+            r = s.rank - s.below
+            if r <= lt_a or r > le_b:
+                s.slack *= 4
+            elif r <= lt_a + eq_a:
+                s.value, s.done = a, True
+            elif r > le_b - eq_b:
+                s.value, s.done = b, True
+            else:
+                s.below += lt_a + eq_a
+                s.size = le_b - eq_b - lt_a - eq_a
+                s.lo, s.hi = a, b
