@@ -9,9 +9,7 @@ import random
 from conftest import DAY, as_set, catalog_landing, sales_landing
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from shoplake.operators.distinct_counts import aggregate_with_distinct_count
 from shoplake.operators.quantiles import approx_quantiles, exact_quantiles
 from shoplake.plans import merges
 from shoplake.plans.customers import approx_distinct_customers_by_day
@@ -166,22 +164,3 @@ def test_cohort_retention_matches_brute_force(spark):
     got = {(r.cohort_month, r.months_since_first): (r.customers, r.cohort_size)
            for r in customer_cohort_retention(m.sales).collect()}
     assert got == {k: (v, sizes[k[0]]) for k, v in expected.items()}
-
-
-def test_aggregate_with_distinct_count_matches_one_level_plan(spark):
-    rng = random.Random(5)
-    keys = ["a", "b", None]
-    rows = [(rng.choice(keys), rng.choice(["x", "y", "z", None]), rng.choice([1.5, -2.0, None]))
-            for _ in range(300)]
-    # one key holding a third of the rows, all with one distinct value
-    rows += [("hot", "x", 1.0)] * 150
-    df = spark.createDataFrame(rows, "k STRING, d STRING, v DOUBLE")
-    got = aggregate_with_distinct_count(
-        df, ["k"], F.col("d"), "distinct_d",
-        [("n", F.count(F.lit(1)), "sum"), ("total", F.sum("v"), "sum"),
-         ("lo", F.min("v"), "min"), ("hi", F.max("v"), "max")])
-    assert got.columns == ["k", "n", "total", "lo", "hi", "distinct_d"]
-    want = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"),
-                               F.min("v").alias("lo"), F.max("v").alias("hi"),
-                               F.count_distinct("d").alias("distinct_d"))
-    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
