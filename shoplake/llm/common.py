@@ -28,6 +28,11 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def renewed(df: DataFrame) -> DataFrame:
+    """``df`` with columns of its own, so that grouping it stays clear after joins of one table with itself."""
+    return df.select([F.col(c).alias(c) for c in df.columns])
+
+
 def shuffle_parts(spark: SparkSession) -> int:
     """How many parts keys are dealt to: the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
