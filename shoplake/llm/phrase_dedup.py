@@ -62,7 +62,7 @@ def repeated_phrases(blocks: DataFrame) -> DataFrame:
         block = Block.of(held.to_pylist()[0])
         words = find_words(block.data, block.offsets, WORDS)
         runs = word_runs(words)
-        shared = is_shared(runs, block.keys, told, parts)
+        shared = is_shared(runs.anchor, block.keys[runs.doc], told, parts)
         first, size = runs.first[shared], (runs.last - runs.first + 1)[shared]
         start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         if not len(start):

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.common import pieces, settled, shuffle_parts, text_buffer
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 3 << 19
 #: Stands for a null key, which counts as larger than all others.
 NO_KEY = np.iinfo(np.int64).max
-MESSAGE = "part int, block long, known boolean, starts binary, ends binary, docs binary, body binary"
+MESSAGE = "part int, block long, known boolean, starts binary, ends binary, docs binary, buckets binary, body binary"
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -138,10 +138,11 @@ def messages(block: int, rows: list[dict]) -> pa.Table:
 
 
 def shared_anchors(blocks: DataFrame, anchors_of: Callable[[Block], np.ndarray]) -> DataFrame:
-    """``(block, part, anchors)``: anchors that at least two blocks hold, for each of them.
+    """``(block, part, shared)``: which of a block's distinct anchors in a part another block holds as well.
 
-    Half of an anchor's bits tell it from others of its part; a rare chance
-    match only lets a few more windows through to the exact comparison.
+    ``shared`` has a bit for each, in ascending order. Half of an anchor's bits
+    tell it from others of its part; a rare chance match only lets a few more
+    windows through to the exact comparison.
     """
     parts = shuffle_parts(blocks.sparkSession)
 
@@ -149,42 +150,35 @@ def shared_anchors(blocks: DataFrame, anchors_of: Callable[[Block], np.ndarray])
         for batch in batches:
             for row in batch.to_pylist():
                 anchors = np.unique(anchors_of(Block.of(row)))
-                for part, where in deal(anchors % np.uint64(parts)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part], pa.int32()), pa.array([row["block"]], pa.int64()),
-                         pa.array([(anchors[where] >> np.uint64(32)).astype(np.uint32).tobytes()], pa.binary())], names=["part", "block", "anchors"])
+                dealt = [(part, (anchors[where] >> np.uint64(32)).astype(np.uint32).tobytes()) for part, where in deal(anchors % np.uint64(parts))]
+                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in dealt], pa.int32()), pa.array([row["block"]] * len(dealt), pa.int64()),
+                                                  pa.array([x[1] for x in dealt], pa.binary())], names=["part", "block", "anchors"])
 
     def answer(group: pa.Table) -> pa.Table:
-        part, blocks_, held = group["part"][0].as_py(), group["block"].to_numpy(), group["anchors"].to_pylist()
-        anchors = np.frombuffer(b"".join(held), np.uint32).astype(np.uint64)
-        entries = np.sort((anchors << np.uint64(32)) | np.repeat(np.arange(len(held), dtype=np.uint64), [len(x) // 4 for x in held]))
-        anchors, owner = entries >> np.uint64(32), (entries & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        again = anchors[1:] == anchors[:-1]
-        shared = np.append(again, False) | np.append(False, again)
-        anchors, owner = anchors[shared].astype(np.uint32), owner[shared]
-        told = [(blocks_[k], anchors[where].tobytes()) for k, where in deal(owner)]
-        return pa.table({"block": pa.array([x[0] for x in told], pa.int64()), "part": pa.array([part] * len(told), pa.int32()),
-                         "anchors": pa.array([x[1] for x in told], pa.binary())})
+        held = group["anchors"].to_pylist()
+        entries = np.frombuffer(b"".join(held), np.uint32).astype(np.uint64) << np.uint64(32)
+        entries |= np.arange(len(entries), dtype=np.uint64)
+        entries.sort()
+        again = entries[1:] >> np.uint64(32) == entries[:-1] >> np.uint64(32)
+        shared = np.zeros(len(entries), bool)
+        shared[(entries & np.uint64(0xFFFFFFFF)).astype(np.int64)] = np.append(again, False) | np.append(False, again)
+        bits = [np.packbits(x).tobytes() for x in np.split(shared, np.cumsum([len(x) // 4 for x in held])[:-1])]
+        return pa.table({"block": group["block"], "part": group["part"], "shared": pa.array(bits, pa.binary())})
 
     asked = blocks.mapInArrow(ask, "part int, block long, anchors binary")
-    return asked.groupBy("part").applyInArrow(answer, "block long, part int, anchors binary")
-
-
-def is_shared(runs: Runs, keys: np.ndarray, told: pa.Table, parts: int) -> np.ndarray:
-    """Which runs have an anchor that another document holds, in this block or, by what the parts told, in others."""
-    order = np.lexsort((keys[runs.doc], runs.anchor))
-    anchor, key = runs.anchor[order], keys[runs.doc][order]
-    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, int)
-    size = np.diff(np.append(starts, len(anchor)))
-    shared = np.zeros(len(anchor), bool)
-    shared[order] = np.repeat(key[starts] != key[starts + size - 1], size) if len(anchor) else shared
-    known = [np.frombuffer(a, np.uint32).astype(np.uint64) | (np.uint64(p) << np.uint64(32))
-             for p, a in zip(told["part"].to_pylist(), told["anchors"].to_pylist(), strict=True)]
-    if known:
-        known = np.sort(np.concatenate(known))
-        name = (runs.anchor >> np.uint64(32)) | ((runs.anchor % np.uint64(parts)) << np.uint64(32))
-        shared |= known[np.minimum(np.searchsorted(known, name), len(known) - 1)] == name
-    return shared
+    return asked.groupBy("part").applyInArrow(answer, "block long, part int, shared binary")
+
+
+def is_shared(anchor: np.ndarray, key: np.ndarray, told: pa.Table, parts: int) -> np.ndarray:
+    """Which entries have an anchor that another key holds, in this block or, by what the parts told, in others."""
+    distinct, place = np.unique(anchor, return_inverse=True)
+    least, most = np.full(len(distinct), NO_KEY), np.full(len(distinct), np.iinfo(np.int64).min)
+    np.minimum.at(least, place, key)
+    np.maximum.at(most, place, key)
+    shared, bits = least < most, dict(zip(told["part"].to_pylist(), told["shared"].to_pylist(), strict=True))
+    for part, where in deal(distinct % np.uint64(parts)):
+        shared[where] |= np.unpackbits(np.frombuffer(bits[part], np.uint8), count=len(where)).astype(bool)
+    return shared[place]
 
 
 def first_holders(content: np.ndarray, key: np.ndarray) -> np.ndarray:

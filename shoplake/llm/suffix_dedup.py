@@ -39,6 +39,8 @@ from shoplake.llm.repeats import (
 WINDOW = 50
 #: Length of the strings whose least hash is a window's anchor.
 ANCHOR = 20
+#: Text that one suffix array is built over, unless a single bucket of anchors holds more.
+ARRAY_BYTES = 2 << 20
 
 
 def byte_sums(data: np.ndarray) -> np.ndarray:
@@ -150,6 +152,33 @@ def earliest(text: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> tuple[np
     return least, wanted
 
 
+def compare(text: np.ndarray, at: np.ndarray, size: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What of the pieces of ``text`` smaller keys hold: numbers of pieces, and ranges of bytes in them."""
+    pieces = gather(text, at, size)
+    begin, sums = np.cumsum(size) - size, byte_sums(pieces)
+    content = mixed((sums[begin + size] - sums[begin]) * base_powers(len(sums))[1][begin] + size.astype(np.uint64))
+    # Equal pieces enter the suffix array once, for the least key.
+    _, one, same = np.unique(content, return_index=True, return_inverse=True)
+    holder = np.full(len(one), NO_KEY)
+    np.minimum.at(holder, same, keys)
+    bounds = np.append(0, np.cumsum(size[one]))
+    least, wanted = earliest(gather(pieces, begin[one], size[one]), bounds, holder)
+    # All of a piece repeats for every later holder; for the first, what even smaller keys hold.
+    later = np.flatnonzero(keys > holder[same])
+    piece = np.repeat(np.arange(len(one)), np.diff(bounds))
+    hit = wanted & (least < holder[piece])
+    starts, stops = hit & ~np.append(False, hit[:-1]), hit & ~np.append(hit[1:], False)
+    starts, stops = np.flatnonzero(starts), np.flatnonzero(stops) + WINDOW
+    of = piece[starts]
+    first = np.flatnonzero(keys == holder[same])
+    first = first[np.argsort(same[first], kind="stable")]
+    low, high = np.searchsorted(same[first], of), np.searchsorted(same[first], of, "right")
+    many = high - low
+    entry = first[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
+    return (np.concatenate([later, entry]), np.concatenate([np.zeros(len(later), np.int64), np.repeat(starts - bounds[of], many)]),
+            np.concatenate([size[later], np.repeat(stops - bounds[of], many)]))
+
+
 def repeated_intervals(blocks: DataFrame) -> DataFrame:
     """``(block, starts, ends)``: bytes covered by windows that a smaller key holds too."""
     parts = shuffle_parts(blocks.sparkSession)
@@ -157,7 +186,7 @@ def repeated_intervals(blocks: DataFrame) -> DataFrame:
     def ask(held: pa.Table, told: pa.Table) -> pa.Table:
         block = Block.of(held.to_pylist()[0])
         runs, sums = byte_runs(block), byte_sums(block.data)
-        shared = np.flatnonzero(is_shared(runs, block.keys, told, parts))
+        shared = np.flatnonzero(is_shared(runs.anchor, block.keys[runs.doc], told, parts))
         start, end, key = runs.first[shared], runs.last[shared] + WINDOW, block.keys[runs.doc[shared]]
         content = mixed((sums[end] - sums[start]) * base_powers(len(sums))[1][start] + (end - start).astype(np.uint64))
         # Of equal pieces in a block, only the first document's are compared with other blocks.
@@ -167,7 +196,8 @@ def repeated_intervals(blocks: DataFrame) -> DataFrame:
         for part, where in deal(anchor % np.uint64(parts)):
             s, e = start[where], end[where]
             rows.append({"part": part, "known": False, "starts": squeeze(s.astype(np.int32)), "ends": squeeze(e.astype(np.int32)),
-                         "docs": squeeze(key[where]), "body": squeeze(gather(block.data, s, e - s))})
+                         "docs": squeeze(key[where]),
+                         "buckets": squeeze((anchor[where] // np.uint64(parts)).astype(np.uint8)), "body": squeeze(gather(block.data, s, e - s))})
         return messages(block.number, rows)
 
     def answer(group: pa.Table) -> pa.Table:
@@ -175,36 +205,19 @@ def repeated_intervals(blocks: DataFrame) -> DataFrame:
         rows = group.filter(pc.invert(group["known"])).to_pylist()
         if not rows:
             return known
-        starts, ends, keys = ([expand(r[c], k) for r in rows] for c, k in (("starts", np.int32), ("ends", np.int32), ("docs", np.int64)))
+        columns = (("starts", np.int32), ("ends", np.int32), ("docs", np.int64), ("buckets", np.uint8))
+        starts, ends, keys, bucket = ([expand(r[c], k) for r in rows] for c, k in columns)
         owner = np.repeat(np.arange(len(rows)), [len(x) for x in starts])
-        starts, ends, keys = (np.concatenate(x).astype(np.int64) for x in (starts, ends, keys))
+        starts, ends, keys, bucket = (np.concatenate(x).astype(np.int64) for x in (starts, ends, keys, bucket))
         text, size = np.concatenate([expand(r["body"], np.uint8) for r in rows]), ends - starts
-        at, sums = np.cumsum(size) - size, byte_sums(text)
-        content = mixed((sums[at + size] - sums[at]) * base_powers(len(sums))[1][at] + size.astype(np.uint64))
-        # Equal pieces enter the suffix array once, for the least key.
-        _, one, same = np.unique(content, return_index=True, return_inverse=True)
-        holder = np.full(len(one), NO_KEY)
-        np.minimum.at(holder, same, keys)
-        text, bounds = gather(text, at[one], size[one]), np.append(0, np.cumsum(size[one]))
-        least, wanted = earliest(text, bounds, holder)
-        # All of a piece repeats for every later holder; for the first, what even smaller keys hold.
-        later = keys > holder[same]
-        found = [(owner[later], starts[later], ends[later])]
-        piece = np.repeat(np.arange(len(one)), np.diff(bounds))
-        hit = wanted & (least < holder[piece])
-        begin = hit & ~np.append(False, hit[:-1])
-        begin[bounds[:-1]] |= hit[bounds[:-1]]
-        stop = hit & ~np.append(hit[1:], False)
-        stop[bounds[1:] - 1] |= hit[bounds[1:] - 1]
-        begin, stop = np.flatnonzero(begin), np.flatnonzero(stop) + WINDOW
-        of = piece[begin]
-        entry = np.flatnonzero(~later)
-        entry = entry[np.argsort(same[entry], kind="stable")]
-        low, high = np.searchsorted(same[entry], of), np.searchsorted(same[entry], of, "right")
-        many = high - low
-        which = entry[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
-        shift = starts[which] - np.repeat(bounds[of], many)
-        found.append((owner[which], np.repeat(begin, many) + shift, np.repeat(stop, many) + shift))
+        at = np.cumsum(size) - size
+        # Equal windows have equal anchors, so buckets of anchors can be sorted one after another.
+        turn = np.cumsum(np.bincount(bucket, size, 256)) // ARRAY_BYTES
+        found = []
+        for _, some in deal(turn[bucket].astype(np.int64)):
+            entry, begin, end = compare(text, at[some], size[some], keys[some])
+            entry = some[entry]
+            found.append((owner[entry], begin + starts[entry], end + starts[entry]))
         owner, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
         told = [(rows[k]["block"], squeeze(starts[where].astype(np.int32)), squeeze(ends[where].astype(np.int32))) for k, where in deal(owner)]
         return pa.concat_tables([known, pa.table({"block": pa.array([x[0] for x in told], pa.int64()), "starts": pa.array([x[1] for x in told], pa.binary()),
