@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.common import components, mixed, read_table, renewed, settled, shuffle_parts
 from shoplake.llm.hashing import SPACES, WordRule, base_powers, find_words
-from shoplake.llm.repeats import NO_KEY, Block, Runs, is_shared, shared_anchors, store_blocks
+from shoplake.llm.repeats import NO_KEY, Block, anchor_spread, shared_anchors, store_blocks
 
 SHINGLE = 5
 #: Documents link when ``PERCENT`` of the union's tokens are common.
@@ -50,11 +50,13 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_sets(blocks: DataFrame) -> DataFrame:
-    """``(key, n, name, tokens, probes)`` for each document.
+    """``(key, n, name, tokens, least, probes)`` for each document.
 
     ``name`` stands for the token set. ``tokens`` (packed) is null when less than
     ``PERCENT`` of the document's tokens occur elsewhere: it links with nothing.
-    ``probes`` are its least tokens, so many that two linked documents share one.
+    ``least`` is its least token. ``probes`` are its rarest ones (by spread, then
+    value), so many that two linked documents share one; without those that no
+    other document holds.
     """
     parts = shuffle_parts(blocks.sparkSession)
 
@@ -63,17 +65,24 @@ def token_sets(blocks: DataFrame) -> DataFrame:
         tokens, bounds = shingles(block)
         size = np.diff(bounds)
         doc = np.repeat(np.arange(len(size)), size)
-        shared = np.append(0, np.cumsum(is_shared(Runs(tokens, doc, doc, doc), np.arange(len(size)), told, parts)))
+        common, spread = shared_anchors(tokens, doc, told, parts)
+        shared = np.append(0, np.cumsum(common))
         linked = (size > 0) & (100 * np.diff(shared[bounds]) >= PERCENT * size)
         sums = np.append(np.uint64(0), np.cumsum(mixed(tokens + np.uint64(1)), dtype=np.uint64))
         name = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
         each = [tokens[a:b] if x else None for a, b, x in zip(bounds[:-1], bounds[1:], linked, strict=True)]
-        probes = [None if x is None else x[:len(x) - -(-PERCENT * len(x) // 100) + 1].view(np.int64) for x in each]
+        probes = []
+        for start, x in zip(bounds, each, strict=False):
+            if x is None:
+                probes.append(None)
+                continue
+            rare = np.argsort(spread[start:start + len(x)], kind="stable")[:len(x) - -(-PERCENT * len(x) // 100) + 1]
+            probes.append(x[rare[common[start + rare]]].view(np.int64))
         return pa.table({"key": pa.array(block.keys), "n": size, "name": name, "tokens": pa.array([None if x is None else x.tobytes() for x in each], pa.binary()),
-                         "probes": pa.array(probes, pa.list_(pa.int64()))})
+                         "least": pa.array([None if x is None else int(x[0].view(np.int64)) for x in each], pa.int64()), "probes": pa.array(probes, pa.list_(pa.int64()))})
 
-    return (blocks.groupBy("block").cogroup(shared_anchors(blocks, lambda block: shingles(block)[0]).groupBy("block"))
-            .applyInArrow(build, "key long, n long, name long, tokens binary, probes array<long>"))
+    return (blocks.groupBy("block").cogroup(anchor_spread(blocks, lambda block: shingles(block)[0]).groupBy("block"))
+            .applyInArrow(build, "key long, n long, name long, tokens binary, least long, probes array<long>"))
 
 
 class Group:
@@ -104,23 +113,28 @@ def link_within(grouped: DataFrame) -> DataFrame:
         pairs = [(keys[k], keys[j]) for k, tokens in enumerate(own.sets) for j in own.linked(tokens) if j > k]
         return pa.table({"a": pa.array([x[0] for x in pairs], pa.int64()), "b": pa.array([x[1] for x in pairs], pa.int64())})
 
-    return renewed(grouped).groupBy("least", "share").applyInArrow(compare, "a long, b long")
+    return renewed(grouped.select("least", "share", "key", "tokens")).groupBy("least", "share").applyInArrow(compare, "a long, b long")
 
 
-def link_across(grouped: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between documents that links within groups do not connect.
+def link_across(sets: DataFrame, grouped: DataFrame, near: DataFrame, narrow: bool) -> DataFrame:
+    """Links between documents that the components ``near`` do not connect yet.
 
-    ``grouped`` and ``sets`` hold the connected ``component`` of each document.
+    When ``narrow``, a single document of each component asks a single group for
+    each token: few questions, which connect most of what a large family has in
+    common, so that the full search that follows has little left to ask.
     """
-    matrix = (grouped.select("least", "share", "component", "n", F.explode("probes").alias("token"))
-              .groupBy("token", "least", "share", "component").agg(F.min("n").alias("low"), F.max("n").alias("high")))
+    placed = grouped.select("key", "n", "least", "share", "probes").join(near, "key")
+    posted = placed.select("key", "n", "component", "least", "share", F.explode("probes").alias("token")).repartition("token")
     # A token that only connected documents have leads nowhere new.
-    open_tokens = matrix.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-    matrix = matrix.join(open_tokens, "token")
-    probes = sets.select("key", F.col("component").alias("own"), F.col("n").alias("size"), F.explode("probes").alias("token")).join(open_tokens, "token")
+    posted = settled(renewed(posted).join(posted.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y"), "token"), "open-tokens")
+    matrix = posted.groupBy("token", "component", "least", "share").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    probes = posted.select("token", "key", F.col("component").alias("own"), F.col("n").alias("size")).distinct()
+    if narrow:
+        matrix = matrix.groupBy("token").agg(F.min(F.struct("component", "least", "share", "low", "high")).alias("one")).select("token", "one.*")
+        probes = probes.groupBy("token", "own").agg(F.min(F.struct("key", "size")).alias("one")).select("token", "own", "one.*")
     fits = (F.col("own") > F.col("component")) & (100 * F.col("size") >= PERCENT * F.col("low")) & (100 * F.col("high") >= PERCENT * F.col("size"))
     asked = probes.join(matrix, "token").where(fits).select("key", "least", "share").distinct()
-    asked = asked.join(sets.select("key", "tokens"), "key")
+    asked = settled(asked, "asked-groups")
 
     def compare(members: pa.Table, queries: pa.Table) -> pa.Table:
         pairs = []
@@ -130,8 +144,8 @@ def link_across(grouped: DataFrame, sets: DataFrame) -> DataFrame:
                 pairs += [(key, keys[j]) for j in group.linked(np.frombuffer(tokens, np.uint64)) if keys[j] != key]
         return pa.table({"a": pa.array([x[0] for x in pairs], pa.int64()), "b": pa.array([x[1] for x in pairs], pa.int64())})
 
-    members = grouped.select("least", "share", "key", "tokens")
-    return renewed(members).groupBy("least", "share").cogroup(renewed(asked).groupBy("least", "share")).applyInArrow(compare, "a long, b long")
+    members = grouped.select("least", "share", "key", "tokens").join(asked.select("least", "share").distinct(), ["least", "share"])
+    return renewed(members).groupBy("least", "share").cogroup(renewed(asked.join(sets.select("key", "tokens"), "key")).groupBy("least", "share")).applyInArrow(compare, "a long, b long")
 
 
 def group_similar(sets: DataFrame) -> DataFrame:
@@ -140,14 +154,13 @@ def group_similar(sets: DataFrame) -> DataFrame:
     Every share of a large group also holds the group's first document, through
     which its near copies connect.
     """
-    sets = sets.withColumn("least", F.element_at("probes", 1))
     sizes = sets.groupBy("least").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("shares"), F.min("key").alias("head"))
-    split = sizes.where("shares > 1")
-    placed = sets.join(sizes, "least").where("shares = 1 OR key <> head").withColumn("share", F.pmod(F.xxhash64("key"), F.col("shares")).cast("int"))
-    heads = (sets.join(split.select("head", "shares"), F.col("key") == F.col("head"))
-             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
-    columns = [*sets.columns, "share"]
-    return placed.select(columns).unionByName(heads.select(columns))
+    # Few rows: at most one for every GROUP documents.
+    split = settled(sizes.where("shares > 1"), "large-groups")
+    sets = sets.join(split, "least", "left")
+    own = F.pmod(F.xxhash64("key"), F.col("shares")).cast("int")
+    share = F.when(F.col("shares").isNull(), F.array(F.lit(0))).when(F.col("key") == F.col("head"), F.sequence(F.lit(0), F.col("shares") - 1)).otherwise(F.array(own))
+    return sets.withColumn("share", F.explode(share)).drop("shares", "head")
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,17 +175,18 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     rows = settled(token_sets(store_blocks(docs, key, text)), "token-sets")
     able = rows.where("tokens IS NOT NULL")
-    heads = able.groupBy("name").agg(F.min("key").alias("key"))
-    sets = settled(able.join(heads, ["name", "key"]).dropDuplicates(["name"]).select("key", "name", "n", "tokens", "probes"), "distinct-sets")
+    one = F.min(F.struct("key", "n", "tokens", "least", "probes")).alias("one")
+    sets = settled(able.groupBy("name").agg(one).select("name", "one.*"), "distinct-sets")
     grouped = group_similar(sets)
     near = components(link_within(grouped)).withColumnRenamed("id", "key")
-    component = F.coalesce("component", "key").alias("component")
-    near = settled(sets.select("key").distinct().join(near, "key", "left").select("key", component), "group-components")
-    across = link_across(grouped.join(near, "key"), sets.join(near, "key"))
-    across = across.join(near.select(F.col("key").alias("a"), F.col("component").alias("x")), "a").join(near.select(F.col("key").alias("b"), F.col("component").alias("y")), "b")
-    far = components(across.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("id").alias("component"), F.col("component").alias("further"))
-    found = near.join(far, "component", "left").select("key", F.coalesce("further", "component").alias("component"))
-    found = sets.join(found, "key").select("name", "component")
+    near = settled(sets.select("key").distinct().join(near, "key", "left").select("key", F.coalesce("component", "key").alias("component")), "group-components")
+    for narrow in (True, False):
+        links = link_across(sets, grouped, near, narrow)
+        for side in ("a", "b"):
+            links = links.join(near.select(F.col("key").alias(side), F.col("component").alias(f"of_{side}")), side)
+        further = components(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))).select(F.col("id").alias("component"), F.col("component").alias("further"))
+        near = settled(near.join(further, "component", "left").select("key", F.coalesce("further", "component").alias("component")), "joined-components")
+    found = sets.join(near, "key").select("name", "component")
     own = F.when(F.col("tokens").isNotNull(), F.col("component"))
     return rows.join(found, "name", "left").select(
         F.nullif("key", F.lit(NO_KEY)).alias(key), F.col("n").alias("n_shingles"), F.nullif(F.coalesce(own, "key"), F.lit(NO_KEY)).alias("component_id"))
