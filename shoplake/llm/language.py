@@ -200,4 +200,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, unchanged."""
     model = train(docs.where(~held_out(F.col("doc_id"))))
-    return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    own = docs.select([F.col(c).alias(f"_{c}") for c in docs.columns])  # apart from the columns that are added
+    return identify(own, model, "_text").where(F.col("lang_pred") != UNDETERMINED).select([F.col(f"_{c}").alias(c) for c in docs.columns])

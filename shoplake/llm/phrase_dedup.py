@@ -28,9 +28,9 @@ from shoplake.llm.repeats import (
     expand,
     find_runs,
     first_holders,
-    is_shared,
-    messages,
     shared_anchors,
+    messages,
+    anchor_spread,
     squeeze,
     store_blocks,
 )
@@ -62,7 +62,7 @@ def repeated_phrases(blocks: DataFrame) -> DataFrame:
         block = Block.of(held.to_pylist()[0])
         words = find_words(block.data, block.offsets, WORDS)
         runs = word_runs(words)
-        shared = is_shared(runs.anchor, block.keys[runs.doc], told, parts)
+        shared, _ = shared_anchors(runs.anchor, block.keys[runs.doc], told, parts)
         first, size = runs.first[shared], (runs.last - runs.first + 1)[shared]
         start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
         if not len(start):
@@ -91,7 +91,7 @@ def repeated_phrases(blocks: DataFrame) -> DataFrame:
         return pa.concat_tables([known, pa.table({"block": pa.array([x[0] for x in told], pa.int64()), "starts": pa.array([x[1] for x in told], pa.binary()),
                                                   "ends": pa.array([x[2] for x in told], pa.binary())})])
 
-    seeds = shared_anchors(blocks, lambda block: word_runs(find_words(block.data, block.offsets, WORDS)).anchor)
+    seeds = anchor_spread(blocks, lambda block: word_runs(find_words(block.data, block.offsets, WORDS)).anchor)
     asked = blocks.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(extend, MESSAGE)
     return asked.groupBy("part").applyInArrow(trace, "block long, starts binary, ends binary")
 

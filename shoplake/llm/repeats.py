@@ -137,12 +137,14 @@ def messages(block: int, rows: list[dict]) -> pa.Table:
     return pa.table({n: pa.array([block if n == "block" else r.get(n) for r in rows], kinds.get(n, pa.binary())) for n in names})
 
 
-def shared_anchors(blocks: DataFrame, anchors_of: Callable[[Block], np.ndarray]) -> DataFrame:
-    """``(block, part, shared)``: which of a block's distinct anchors in a part another block holds as well.
-
-    ``shared`` has a bit for each, in ascending order. Half of an anchor's bits
-    tell it from others of its part; a rare chance match only lets a few more
-    windows through to the exact comparison.
+def anchor_spread(blocks: DataFrame, anchors_of: Callable[[Block], np.ndarray]) -> DataFrame:
+    """``(block, part, spread)``: how widely a block's distinct anchors in a part are spread.
+
+    ``spread`` has a number for each, in ascending order: 0 when no other block
+    holds it, else the binary logarithm of how many do, rounded down. It is the
+    same for every block that asks. Half of an anchor's bits tell it from others
+    of its part; a rare chance match only lets a few more windows through to the
+    exact comparison.
     """
     parts = shuffle_parts(blocks.sparkSession)
 
@@ -159,26 +161,27 @@ def shared_anchors(blocks: DataFrame, anchors_of: Callable[[Block], np.ndarray])
         entries = np.frombuffer(b"".join(held), np.uint32).astype(np.uint64) << np.uint64(32)
         entries |= np.arange(len(entries), dtype=np.uint64)
         entries.sort()
-        again = entries[1:] >> np.uint64(32) == entries[:-1] >> np.uint64(32)
-        shared = np.zeros(len(entries), bool)
-        shared[(entries & np.uint64(0xFFFFFFFF)).astype(np.int64)] = np.append(again, False) | np.append(False, again)
-        bits = [np.packbits(x).tobytes() for x in np.split(shared, np.cumsum([len(x) // 4 for x in held])[:-1])]
-        return pa.table({"block": group["block"], "part": group["part"], "shared": pa.array(bits, pa.binary())})
+        first = np.flatnonzero(np.append(True, entries[1:] >> np.uint64(32) != entries[:-1] >> np.uint64(32)))
+        count = np.diff(np.append(first, len(entries)))
+        spread = np.zeros(len(entries), np.uint8)
+        spread[(entries & np.uint64(0xFFFFFFFF)).astype(np.int64)] = np.repeat(np.log2(count).astype(np.uint8), count)
+        each = np.split(spread, np.cumsum([len(x) // 4 for x in held])[:-1])
+        return pa.table({"block": group["block"], "part": group["part"], "spread": pa.array([squeeze(x) for x in each], pa.binary())})
 
     asked = blocks.mapInArrow(ask, "part int, block long, anchors binary")
-    return asked.groupBy("part").applyInArrow(answer, "block long, part int, shared binary")
+    return asked.groupBy("part").applyInArrow(answer, "block long, part int, spread binary")
 
 
-def is_shared(anchor: np.ndarray, key: np.ndarray, told: pa.Table, parts: int) -> np.ndarray:
-    """Which entries have an anchor that another key holds, in this block or, by what the parts told, in others."""
+def shared_anchors(anchor: np.ndarray, key: np.ndarray, told: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries have an anchor that another key holds, here or in other blocks, and the spread that the parts told."""
     distinct, place = np.unique(anchor, return_inverse=True)
     least, most = np.full(len(distinct), NO_KEY), np.full(len(distinct), np.iinfo(np.int64).min)
     np.minimum.at(least, place, key)
     np.maximum.at(most, place, key)
-    shared, bits = least < most, dict(zip(told["part"].to_pylist(), told["shared"].to_pylist(), strict=True))
+    spread, by_part = np.zeros(len(distinct), np.uint8), dict(zip(told["part"].to_pylist(), told["spread"].to_pylist(), strict=True))
     for part, where in deal(distinct % np.uint64(parts)):
-        shared[where] |= np.unpackbits(np.frombuffer(bits[part], np.uint8), count=len(where)).astype(bool)
-    return shared[place]
+        spread[where] = expand(by_part[part], np.uint8)
+    return ((least < most) | (spread > 0))[place], spread[place]
 
 
 def first_holders(content: np.ndarray, key: np.ndarray) -> np.ndarray:

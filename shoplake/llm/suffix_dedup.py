@@ -29,9 +29,9 @@ from shoplake.llm.repeats import (
     expand,
     find_runs,
     first_holders,
-    is_shared,
-    messages,
     shared_anchors,
+    messages,
+    anchor_spread,
     squeeze,
     store_blocks,
 )
@@ -186,7 +186,7 @@ def repeated_intervals(blocks: DataFrame) -> DataFrame:
     def ask(held: pa.Table, told: pa.Table) -> pa.Table:
         block = Block.of(held.to_pylist()[0])
         runs, sums = byte_runs(block), byte_sums(block.data)
-        shared = np.flatnonzero(is_shared(runs.anchor, block.keys[runs.doc], told, parts))
+        shared = np.flatnonzero(shared_anchors(runs.anchor, block.keys[runs.doc], told, parts)[0])
         start, end, key = runs.first[shared], runs.last[shared] + WINDOW, block.keys[runs.doc[shared]]
         content = mixed((sums[end] - sums[start]) * base_powers(len(sums))[1][start] + (end - start).astype(np.uint64))
         # Of equal pieces in a block, only the first document's are compared with other blocks.
@@ -223,7 +223,7 @@ def repeated_intervals(blocks: DataFrame) -> DataFrame:
         return pa.concat_tables([known, pa.table({"block": pa.array([x[0] for x in told], pa.int64()), "starts": pa.array([x[1] for x in told], pa.binary()),
                                                   "ends": pa.array([x[2] for x in told], pa.binary())})])
 
-    asked = blocks.groupBy("block").cogroup(shared_anchors(blocks, lambda block: byte_runs(block).anchor).groupBy("block")).applyInArrow(ask, MESSAGE)
+    asked = blocks.groupBy("block").cogroup(anchor_spread(blocks, lambda block: byte_runs(block).anchor).groupBy("block")).applyInArrow(ask, MESSAGE)
     return asked.groupBy("part").applyInArrow(answer, "block long, starts binary, ends binary")
 
 
