@@ -67,9 +67,9 @@ CURATED_SALES_TABLE = "tnx_customer"
 PRODUCT_TABLE = "mst_product"
 
 _SALES_DDL = """(
-    transaction_id VARCHAR(128),
-    customer_id    VARCHAR(128),
-    product_id     VARCHAR(128),
+    transaction_id STRING,
+    customer_id    STRING,
+    product_id     STRING,
     quantity       INT,
     price          DOUBLE,
     timestamp      TIMESTAMP_NTZ,

@@ -9,6 +9,7 @@ import random
 from conftest import DAY, as_set, catalog_landing, sales_landing
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shoplake.operators.quantiles import approx_quantiles, exact_quantiles
 from shoplake.plans import merges
@@ -164,3 +165,18 @@ def test_cohort_retention_matches_brute_force(spark):
     got = {(r.cohort_month, r.months_since_first): (r.customers, r.cohort_size)
            for r in customer_cohort_retention(m.sales).collect()}
     assert got == {k: (v, sizes[k[0]]) for k, v in expected.items()}
+
+
+def test_category_revenue_merges_late_and_corrected_dates(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    sale = [(f"t{k}", "C", "P1", 1, 10.0 * (k + 1), None, day) for k, day in enumerate(days)]
+    products = current(spark, [("P1", "a", "K", 1.0, days[0]), ("P1", "a", "K", 1.0, days[2]), ("P2", "b", "L", 1.0, days[1])])
+    sales = model_from_landing(sales_landing(spark, sale), catalog_landing(spark, [])).sales
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 0]):
+        wh = merges.Warehouse(spark, merges.unique_name("rev"), merges.scratch_folder(spark, "rev"))
+        for k in order:
+            merges.merge_category_revenue(wh, products, sales, [days[k]])
+        assert as_set(merges.stored_category_revenue(wh)) == [("K", 120.0), ("L", 0.0)]
+    corrected = sales.where(F.col("load_date") == days[0]).withColumn("price", F.lit(40.0))
+    merges.merge_category_revenue(wh, products, corrected, [days[0]])
+    assert as_set(merges.stored_category_revenue(wh)) == [("K", 180.0), ("L", 0.0)]

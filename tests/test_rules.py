@@ -186,11 +186,11 @@ def test_same_named_table_elsewhere_does_not_block_creation(spark):
     assert wh.exists(PRODUCT_TABLE)
 
 
-def test_over_long_id_fails_the_write(spark):
-    wh = daily.fresh_warehouse(spark, "long")
-    rows = sales_landing(spark, [("t" * 129, "C1", "P", 1, 1.0, TS)])
-    with pytest.raises(Exception):
-        daily.ingest_transactions(wh, rows, [DAY])
+def test_long_sale_id_loads_with_the_other_dates(spark):
+    wh, day = daily.fresh_warehouse(spark, "long"), dt.date(2024, 7, 6)
+    rows = sales_landing(spark, [("t" * 129, "C1", "P", 1, 1.0, TS), ("t2", "C1", "P", 1, 1.0, TS, day)])
+    assert daily.ingest_transactions(wh, rows, [DAY, day]) == []
+    assert sorted(len(r.transaction_id) for r in wh.table(RAW_SALES_TABLE).collect()) == [2, 129]
 
 
 def test_restart_from_a_date_neither_loses_nor_doubles(spark):
