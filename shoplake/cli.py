@@ -2,6 +2,8 @@
 
     python -m shoplake daily-load --landing s3://bucket/landing \
         --database warehouse --location s3://bucket/warehouse.db --date 2024-07-05
+    python -m shoplake load-files --sales s3://bucket/in/sales.json --framing json_array \
+        --catalog s3://bucket/in/catalog.csv --database ... --date 2024-07-05
     python -m shoplake restart --landing ... --database ... --from-date 2024-03-01
     python -m shoplake reports --database ... --location ... --out s3://bucket/reports
 
@@ -19,6 +21,7 @@ import datetime as dt
 
 from shoplake.plans import daily
 from shoplake.session import build_session
+from shoplake.sources.files import FRAMINGS
 from shoplake.sources.landing import read_landing_table
 from shoplake.sources.warehouse import Warehouse
 
@@ -42,6 +45,14 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", choices=("append", "replace"), default="append")
     load.add_argument("--dates-per-run", type=int, default=None)
 
+    files = sub.add_parser("load-files", help="load one date from its JSON and CSV files")
+    files.add_argument("--sales", required=True, help="JSON file or folder")
+    files.add_argument("--framing", choices=FRAMINGS, required=True)
+    files.add_argument("--catalog", required=True, help="CSV file or folder, with headers")
+    warehouse_args(files)
+    files.add_argument("--date", type=_date, required=True, help="load date stamped on every row")
+    files.add_argument("--mode", choices=("append", "replace"), default="append")
+
     restart = sub.add_parser("restart", help="rerun from a stopped date in replace mode")
     restart.add_argument("--landing", required=True)
     warehouse_args(restart)
@@ -57,13 +68,16 @@ def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session()
     wh = Warehouse(spark, args.database, args.location)
-    if args.command in ("daily-load", "restart"):
-        txn = read_landing_table(spark, args.landing, "txn_landing")
-        cat = read_landing_table(spark, args.landing, "catalog_landing")
-        if args.command == "daily-load":
-            results = daily.run_daily_load(wh, txn, cat, args.date, args.mode, args.dates_per_run)
+    if args.command != "reports":
+        if args.command == "load-files":
+            results = [daily.load_files(wh, args.date, args.sales, args.framing, args.catalog, args.mode)]
         else:
-            results = daily.restart_daily_load(wh, txn, cat, args.from_date)
+            txn = read_landing_table(spark, args.landing, "txn_landing")
+            cat = read_landing_table(spark, args.landing, "catalog_landing")
+            if args.command == "daily-load":
+                results = daily.run_daily_load(wh, txn, cat, args.date, args.mode, args.dates_per_run)
+            else:
+                results = daily.restart_daily_load(wh, txn, cat, args.from_date)
         for r in results:
             print(f"loaded {len(r.load_dates)} date(s); rejected sales batches: "
                   f"{[d.isoformat() for d in r.rejected_sales]}; rejected catalog batches: "

@@ -47,6 +47,7 @@ from shoplake.schemas import (
     SALES_COLUMNS,
 )
 from shoplake.session import scratch_folder, unique_name
+from shoplake.sources.files import read_catalog_files, read_sale_files
 from shoplake.sources.landing import read_landing_table
 from shoplake.sources.warehouse import Warehouse
 
@@ -121,6 +122,15 @@ def load_dates(wh: Warehouse, txn_landing: DataFrame, catalog_landing: DataFrame
     return result
 
 
+def load_files(wh: Warehouse, load_date: dt.date, sales_path: str, framing: str, catalog_path: str,
+               mode: str = "append") -> LoadResult:
+    """Load one date from its landed files: JSON sales in the given framing and
+    CSV catalog rows. Every row is stamped with ``load_date``."""
+    sales = read_sale_files(wh.spark, sales_path, framing).withColumn("load_date", F.lit(load_date))
+    catalog = read_catalog_files(wh.spark, catalog_path).withColumn("load_date", F.lit(load_date))
+    return load_dates(wh, sales, catalog, [load_date], mode)
+
+
 def landed_dates(txn_landing: DataFrame, catalog_landing: DataFrame) -> list[dt.date]:
     """Distinct load dates of both feeds, ascending (one row per date reaches the driver)."""
     both = txn_landing.select("load_date").unionByName(catalog_landing.select("load_date")).distinct()
@@ -188,6 +198,41 @@ def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, unique_name(purpose), scratch_folder(spark, purpose))
 
 
+def _table_after_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A warehouse table after the steps that lead to it, over every landed date."""
+    txn, catalog = (read_landing_table(spark, folder, n) for n in ("txn_landing", "catalog_landing"))
+    wh, dates = fresh_warehouse(spark, "load"), landed_dates(txn, catalog)
+    if name != RAW_CATALOG_TABLE:
+        ingest_transactions(wh, txn, dates)
+    if name in (RAW_CATALOG_TABLE, PRODUCT_TABLE):
+        ingest_catalog(wh, catalog, dates)
+    if name in (CURATED_SALES_TABLE, PRODUCT_TABLE):
+        curate_transactions(wh, dates)
+    if name == PRODUCT_TABLE:
+        curate_products(wh, dates)
+    return wh.table(name)
+
+
+def run_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales table after loading every landed batch once."""
+    return _table_after_load(spark, folder, RAW_SALES_TABLE)
+
+
+def run_ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw catalog table after loading every landed batch once."""
+    return _table_after_load(spark, folder, RAW_CATALOG_TABLE)
+
+
+def run_curate_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated sales table after loading and curating every landed date once."""
+    return _table_after_load(spark, folder, CURATED_SALES_TABLE)
+
+
+def run_curate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table after loading and curating every landed date once."""
+    return _table_after_load(spark, folder, PRODUCT_TABLE)
+
+
 def run_daily_load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed date of ``folder`` into an empty warehouse, then
     return the three reports."""

@@ -46,26 +46,6 @@ def model_at(spark: SparkSession, folder: str) -> SalesModel:
                               read_landing_table(spark, folder, "catalog_landing"))
 
 
-def run_ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw sales table after loading every batch of the landing folder once."""
-    return model_at(spark, folder).raw_sales
-
-
-def run_ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw catalog table after loading every batch of the landing folder once."""
-    return model_at(spark, folder).raw_catalog
-
-
-def run_curate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated sales table after curating every loaded date once."""
-    return model_at(spark, folder).sales
-
-
-def run_curate_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Product table after curating every loaded date once."""
-    return model_at(spark, folder).products
-
-
 def run_price_reconciliation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Listed, observed and kept price of every valid catalog row per date."""
     m = model_at(spark, folder)
