@@ -50,13 +50,13 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_sets(blocks: DataFrame) -> DataFrame:
-    """``(key, n, name, tokens, least, probes)`` for each document.
+    """``(key, n, name, tokens, least, shared, probes)`` for each document.
 
     ``name`` stands for the token set. ``tokens`` (packed) is null when less than
     ``PERCENT`` of the document's tokens occur elsewhere: it links with nothing.
-    ``least`` is its least token. ``probes`` are its rarest ones (by spread, then
-    value), so many that two linked documents share one; without those that no
-    other document holds.
+    ``least`` is its least token, ``shared`` the number of those that others hold.
+    ``probes`` are its rarest ones (by spread, then value), so many that two linked
+    documents share one; without those that no other document holds.
     """
     parts = shuffle_parts(blocks.sparkSession)
 
@@ -78,11 +78,11 @@ def token_sets(blocks: DataFrame) -> DataFrame:
                 continue
             rare = np.argsort(spread[start:start + len(x)], kind="stable")[:len(x) - -(-PERCENT * len(x) // 100) + 1]
             probes.append(x[rare[common[start + rare]]].view(np.int64))
-        return pa.table({"key": pa.array(block.keys), "n": size, "name": name, "tokens": pa.array([None if x is None else x.tobytes() for x in each], pa.binary()),
+        return pa.table({"key": pa.array(block.keys), "n": size, "name": name, "shared": np.diff(shared[bounds]), "tokens": pa.array([None if x is None else x.tobytes() for x in each], pa.binary()),
                          "least": pa.array([None if x is None else int(x[0].view(np.int64)) for x in each], pa.int64()), "probes": pa.array(probes, pa.list_(pa.int64()))})
 
     return (blocks.groupBy("block").cogroup(anchor_spread(blocks, lambda block: shingles(block)[0]).groupBy("block"))
-            .applyInArrow(build, "key long, n long, name long, tokens binary, least long, probes array<long>"))
+            .applyInArrow(build, "key long, n long, name long, shared long, tokens binary, least long, probes array<long>"))
 
 
 class Group:
@@ -122,17 +122,23 @@ def link_across(sets: DataFrame, grouped: DataFrame, near: DataFrame, narrow: bo
     When ``narrow``, a single document of each component asks a single group for
     each token: few questions, which connect most of what a large family has in
     common, so that the full search that follows has little left to ask.
+
+    Tokens have one order everywhere. The first that two documents share leaves
+    them ``rest`` common tokens at most, itself included: those that come no
+    earlier and that others hold. A token asks only where that can reach the
+    threshold, which holds for the first shared token of every linked pair.
     """
-    placed = grouped.select("key", "n", "least", "share", "probes").join(near, "key")
-    posted = placed.select("key", "n", "component", "least", "share", F.explode("probes").alias("token")).repartition("token")
+    placed = grouped.select("key", "n", "shared", "least", "share", "probes").join(near, "key")
+    posted = (placed.select("key", "n", "shared", "component", "least", "share", F.posexplode("probes").alias("place", "token"))
+              .withColumn("rest", F.col("shared") - F.col("place")).drop("shared", "place").repartition("token"))
     # A token that only connected documents have leads nowhere new.
     posted = settled(renewed(posted).join(posted.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y"), "token"), "open-tokens")
-    matrix = posted.groupBy("token", "component", "least", "share").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    probes = posted.select("token", "key", F.col("component").alias("own"), F.col("n").alias("size")).distinct()
+    matrix = posted.groupBy("token", "component", "least", "share").agg(F.min("n").alias("low"), F.max("rest").alias("most"))
+    probes = posted.select("token", "key", F.col("component").alias("own"), F.col("n").alias("size"), "rest").distinct()
     if narrow:
-        matrix = matrix.groupBy("token").agg(F.min(F.struct("component", "least", "share", "low", "high")).alias("one")).select("token", "one.*")
-        probes = probes.groupBy("token", "own").agg(F.min(F.struct("key", "size")).alias("one")).select("token", "own", "one.*")
-    fits = (F.col("own") > F.col("component")) & (100 * F.col("size") >= PERCENT * F.col("low")) & (100 * F.col("high") >= PERCENT * F.col("size"))
+        matrix = matrix.groupBy("token").agg(F.min(F.struct("component", "least", "share", "low", "most")).alias("one")).select("token", "one.*")
+        probes = probes.groupBy("token", "own").agg(F.min(F.struct("key", "size", "rest")).alias("one")).select("token", "own", "one.*")
+    fits = (F.col("own") > F.col("component")) & ((100 + PERCENT) * F.least("rest", "most") >= PERCENT * (F.col("size") + F.col("low")))
     asked = probes.join(matrix, "token").where(fits).select("key", "least", "share").distinct()
     asked = settled(asked, "asked-groups")
 
@@ -175,7 +181,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     rows = settled(token_sets(store_blocks(docs, key, text)), "token-sets")
     able = rows.where("tokens IS NOT NULL")
-    one = F.min(F.struct("key", "n", "tokens", "least", "probes")).alias("one")
+    one = F.min(F.struct("key", "n", "shared", "tokens", "least", "probes")).alias("one")
     sets = settled(able.groupBy("name").agg(one).select("name", "one.*"), "distinct-sets")
     grouped = group_similar(sets)
     near = components(link_within(grouped)).withColumnRenamed("id", "key")
