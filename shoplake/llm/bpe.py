@@ -29,13 +29,14 @@ TEXT_BYTES = 4 << 20
 WORDS_PER_QUERY = 50_000
 DUCKDB_SETTINGS = {"threads": 1, "memory_limit": "400MB"}
 
+#: A pair's rank and position share one number, whose minimum is the leftmost pair of minimum rank.
 ENCODE_SQL = """
 WITH RECURSIVE step(word, ids) USING KEY (word) AS (
-    SELECT word, list(id ORDER BY pos) FROM start GROUP BY word
+    SELECT word, ids FROM start
   UNION
-    SELECT word, list_concat(ids[:best.pos - 1], [best.id], ids[best.pos + 2:])
+    SELECT word, list_concat(ids[:(best & 4294967295) - 1], [(best >> 32)::INTEGER], ids[(best & 4294967295) + 2:])
     FROM step JOIN (
-        SELECT word, min({'id': merged_id, 'pos': pos}) AS best
+        SELECT word, min((merged_id::BIGINT << 32) | pos) AS best
         FROM (SELECT word, unnest(ids[:-2]) AS left_id, unnest(ids[2:]) AS right_id,
                      generate_subscripts(ids[2:], 1) AS pos FROM step)
         JOIN merges USING (left_id, right_id)
@@ -44,11 +45,11 @@ WITH RECURSIVE step(word, ids) USING KEY (word) AS (
 SELECT word, ids FROM step ORDER BY word
 """
 
+#: All words in one ordered aggregation: a sort for each word would take most of the time.
 DECODE_SQL = """
-SELECT word, string_agg(bytes, '' ORDER BY pos) AS bytes
+SELECT string_agg(bytes, '' ORDER BY word, pos) AS bytes
 FROM (SELECT word, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM encoded)
 JOIN vocabulary USING (id)
-GROUP BY word
 """
 
 
@@ -63,6 +64,8 @@ class RecursiveBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.size_of = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size_of[list(ranks.values())] = [len(t) for t in ranks]
         self.db = duckdb.connect(config=DUCKDB_SETTINGS)
         # Any two tokens that make up a third can merge into it.
         merges = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t))
@@ -78,18 +81,17 @@ class RecursiveBpe:
 
     def _contract(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
         """For each word, its ids as packed 32-bit integers and the bytes that they decode to."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        first = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ends = np.cumsum([0, *map(len, words)])
         self._create("start", pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-            "pos": (np.arange(len(first)) - first).astype(np.int32),
-            "id": self.of_byte[np.frombuffer(b"".join(words), np.uint8)]}))
+            "word": np.arange(len(words), dtype=np.int32),
+            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.of_byte[np.frombuffer(b"".join(words), np.uint8)])}))
         self.db.execute(f"CREATE OR REPLACE TABLE encoded AS {ENCODE_SQL}")
-        rows = self.db.sql(f"SELECT ids, bytes FROM encoded JOIN ({DECODE_SQL}) USING (word) ORDER BY word").to_arrow_table()
-        ids = rows.column("ids").combine_chunks()
-        values, ends = ids.flatten().to_numpy().astype(np.int32).tobytes(), np.cumsum(ids.value_lengths().to_numpy()) * 4
-        return [(values[a:b], bytes.fromhex(text)) for a, b, text in
-                zip([0, *ends[:-1].tolist()], ends.tolist(), rows.column("bytes").to_pylist(), strict=True)]
+        ids = self.db.sql("SELECT ids FROM encoded ORDER BY word").to_arrow_table().column("ids").combine_chunks()
+        decoded = bytes.fromhex(self.db.execute(DECODE_SQL).fetchall()[0][0] or "")
+        values, ends = ids.flatten().to_numpy().astype(np.int32), np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
+        places = np.append(0, np.cumsum(self.size_of[values]))[ends].tolist()
+        packed, ends = values.tobytes(), (ends * 4).tolist()
+        return [(packed[a:b], decoded[c:d]) for a, b, c, d in zip(ends, ends[1:], places, places[1:], strict=False)]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """As ``_contract``, for texts of any number of words."""
