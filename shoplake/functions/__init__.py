@@ -11,6 +11,7 @@ from shoplake.functions.columns import (
     calendar_month,
     event_time_or_null,
     id_format_ok,
+    normal_text,
     parse_event_time_strict,
     price_from_text,
     ratio,

@@ -116,3 +116,8 @@ def calendar_month(ts: Column | str) -> Column:
 def id_format_ok(column_name: str) -> Column:
     """True when the named id column matches its expected format."""
     return F.col(column_name).rlike(ID_FORMATS[column_name])
+
+
+def normal_text(column: str) -> Column:
+    """A text without surrounding white space, in lower case: how spellings are compared."""
+    return F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions import amount, calendar_month, zero_if_null
+from shoplake.functions import amount, calendar_month, normal_text, zero_if_null
 from shoplake.operators.quantiles import approx_quantiles, exact_quantiles
 from shoplake.operators.ranking import top_k
 from shoplake.plans.curate import CURATED_TABLES_SQL
@@ -132,6 +132,30 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
                     (F.col("customers") / F.col("cohort_size")).alias("retention")))
 
 
+def basket_pairs_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sale day and pair of categories, the customers who bought from both.
+
+    Categories are compared by their normal form. A customer's day is one sorted
+    list of distinct categories, which the catalog bounds, so pairs are formed
+    without joining sales with each other and are counted before the shuffle.
+    """
+    bought = (sales.where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+              .select("product_id", "customer_id", F.to_date("timestamp").alias("sale_date")).distinct())
+    categories = (products.where(F.col("category").isNotNull())
+                  .select("product_id", normal_text("category").alias("category")).distinct())
+    baskets = (bought.join(categories, "product_id").groupBy("sale_date", "customer_id")
+               .agg(F.array_sort(F.collect_set("category")).alias("basket")).where(F.size("basket") > 1))
+    firsts = baskets.select("sale_date", "basket", F.posexplode("basket").alias("place", "category_a"))
+    pairs = firsts.select("sale_date", "category_a", F.explode(
+        F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("category_b"))
+    return pairs.groupBy("sale_date", "category_a", "category_b").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def run_basket_pairs_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    m = model_at(spark, folder)
+    return basket_pairs_by_category(m.sales, m.products)
+
+
 def run_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return customer_rfm(model_at(spark, folder).sales)
 
@@ -250,3 +274,12 @@ SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month,
        COALESCE(SUM(quantity * price), 0.0) / NULLIF(COUNT(transaction_id), 0) AS average_order,
        COUNT(DISTINCT customer_id) AS customers
 FROM curated_sales GROUP BY 1"""
+
+BASKET_PAIRS_BY_CATEGORY_SQL = CURATED_TABLES_SQL + r""",
+bought AS (SELECT DISTINCT CAST(s.timestamp AS DATE) AS sale_date, s.customer_id,
+                  lower(regexp_replace(p.category, '^\s+|\s+$', '', 'g')) AS category
+           FROM curated_sales s JOIN products p USING (product_id)
+           WHERE s.customer_id IS NOT NULL AND s.timestamp IS NOT NULL AND p.category IS NOT NULL)
+SELECT sale_date, a.category AS category_a, b.category AS category_b, COUNT(*) AS customers
+FROM bought a JOIN bought b USING (sale_date, customer_id)
+WHERE a.category < b.category GROUP BY ALL"""
