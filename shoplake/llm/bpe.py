@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import pieces, read_table
-from shoplake.llm.words import WordMemory
+from shoplake.llm.words import REMEMBERED_WORDS, WordMemory
 
 #: The split pattern that the rank files are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,6 +64,7 @@ class RecursiveBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.known: dict[str, tuple[bytes, bytes]] = {}
         self.size_of = np.zeros(max(ranks.values()) + 1, np.int64)
         self.size_of[list(ranks.values())] = [len(t) for t in ranks]
         self.db = duckdb.connect(config=DUCKDB_SETTINGS)
@@ -96,8 +97,10 @@ class RecursiveBpe:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """As ``_contract``, for texts of any number of words."""
         split = [self.split(t) for t in texts]
-        distinct = list({w for words in split for w in words})
-        known: dict[str, tuple[bytes, bytes]] = {}
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        distinct = list({w for words in split for w in words}.difference(known))
         for k in range(0, len(distinct), WORDS_PER_QUERY):
             some = distinct[k:k + WORDS_PER_QUERY]
             known.update(zip(some, self._contract([w.encode() for w in some]), strict=True))
