@@ -3,7 +3,8 @@
 A vector is described by its ``NEAREST`` reference points in order of nearness.
 Vectors that lie close together see the same pivots nearest, so an inverted list
 is kept for each pair of pivots: two vectors meet in it when they share both.
-Vectors that meet are compared exactly.
+Vectors that meet are compared exactly. No two pivots lie close together, so the
+members of a dense group share their nearest ones, however large the group is.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from shoplake.llm.common import components, read_table, settled
 
 #: Pivots that describe a vector. Measured recall at a cosine of exactly 0.9 is over 0.99.
 NEAREST = 8
+#: With fewer pivots their lists would compare more pairs than there are, so one list takes all vectors.
+FEW = 40
 #: Vectors of a list that one task compares with as many others; longer lists are split into blocks.
 BLOCK = 2_000
 
@@ -41,6 +44,19 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def apart(pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """``pivots`` without those near an earlier one: within twice the squared distance of a link.
+
+    Where fewer than ``FEW`` remain, two that describe every vector alike.
+    """
+    kept, count = np.empty_like(pivots), 0
+    for pivot in pivots:
+        if not (kept[:count] @ pivot >= 2 * threshold - 1).any():
+            kept[count] = pivot
+            count += 1
+    return kept[:count] if count >= FEW else pivots[:2]
+
+
 def describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``classes`` with ``pivots``: numbers of the nearest reference points, nearest first."""
     nearest = min(NEAREST, len(pivots))
@@ -64,7 +80,7 @@ def find_links(classes: DataFrame, threshold: float) -> DataFrame:
     drawn = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow().column("vector").combine_chunks()
     if count < 2:
         return classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    described = settled(describe(classes, unit(matrix(drawn))), "pivot-index")
+    described = settled(describe(classes, apart(unit(matrix(drawn)), threshold)), "pivot-index")
     ordered = F.array_sort("pivots")
     pairs = F.flatten(F.transform(ordered, lambda p, i: F.transform(
         F.slice(ordered, i + 2, NEAREST), lambda q: p.cast("long") * 65_536 + q)))
@@ -83,15 +99,24 @@ def find_links(classes: DataFrame, threshold: float) -> DataFrame:
         near = matrix(group["pivots"].combine_chunks()).astype(np.int64)
         left = np.flatnonzero(own == group["low"][0].as_py())
         right = np.flatnonzero(own == group["high"][0].as_py())
-        a, b = np.nonzero(rows[left] @ rows[right].T >= threshold)
-        a, b = left[a], right[b]
+        linked = rows[left] @ rows[right].T >= threshold
         if group["low"][0] == group["high"][0]:
-            a, b = a[ids[a] < ids[b]], b[ids[a] < ids[b]]
-        # A pair is reported by the first list that both are in.
-        shared = np.where((near[a][:, :, None] == near[b][:, None, :]).any(axis=2), near[a], 1 << 40)
-        shared.sort(axis=1)
-        first = shared[:, 0] * 65_536 + shared[:, 1] == place
-        a, b = ids[a[first]], ids[b[first]]
+            linked &= ids[left][:, None] < ids[right]
+        some, others = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left[some], right[others], linked[some][:, others]
+        # A pair is reported by the first list that both are in: they share no further pivot before its second one.
+        one, two = divmod(place, 65_536)
+        sides = []
+        both = np.intersect1d(near[left], near[right])
+        both = both[(both < two) & (both != one)]
+        for side in (left, right):
+            holds = np.zeros((len(side), len(both)), np.float32)
+            for pivots in near[side].T if len(both) else ():
+                at = np.minimum(np.searchsorted(both, pivots), len(both) - 1)
+                holds[np.arange(len(side)), at] += both[at] == pivots
+            sides.append(holds)
+        a, b = np.nonzero(linked & (sides[0] @ sides[1].T == 0))
+        a, b = ids[left[a]], ids[right[b]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return posted.groupBy("list", "low", "high").applyInArrow(compare, "a long, b long")
