@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from shoplake.llm.common import components, read_table, settled
 NEAREST = 8
 #: With fewer pivots their lists would compare more pairs than there are, so one list takes all vectors.
 FEW = 40
+#: More than there are pivots: the list of the pivots p and q is p * PLACES + q.
+PLACES = 1 << 31
 #: Vectors of a list that one task compares with as many others; longer lists are split into blocks.
 BLOCK = 2_000
 
@@ -57,33 +60,53 @@ def apart(pivots: np.ndarray, threshold: float) -> np.ndarray:
     return kept[:count] if count >= FEW else pivots[:2]
 
 
-def describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``classes`` with ``pivots``: numbers of the nearest reference points, nearest first."""
-    nearest = min(NEAREST, len(pivots))
+def describe(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """``classes`` with ``pivots``: numbers of the nearest reference points of the vector's length, nearest first.
+
+    Numbers run through all lengths, so vectors of different lengths share none.
+    """
+    first = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist(), strict=False))
+    shared = classes.sparkSession.sparkContext.broadcast((pivots, first))
 
     def find(vectors: pa.Array) -> pa.Array:
-        near = np.argsort(-(unit(matrix(vectors)) @ pivots.T), axis=1, kind="stable")[:, :nearest]
-        return pa.ListArray.from_arrays(np.arange(len(near) + 1, dtype=np.int32) * nearest, near.ravel().astype(np.int32))
+        own, start = shared.value
+        sizes, found = pc.list_value_length(vectors).to_numpy(), np.empty(len(vectors), object)
+        for size in np.unique(sizes).tolist():
+            where = np.flatnonzero(sizes == size)
+            near = np.argsort(-(unit(matrix(vectors.take(pa.array(where)))) @ own[size].T), axis=1, kind="stable")[:, :NEAREST]
+            found[where] = list(near + start[size])
+        return pa.array(found, pa.list_(pa.int32()))
 
     return classes.withColumn("pivots", F.arrow_udf(find, "array<int>")("vector"))
 
 
+def draw_pivots(classes: DataFrame, threshold: float) -> dict[int, np.ndarray]:
+    """Reference points for each length that two vectors or more have."""
+    # One row for each length.
+    counts = {r["size"]: r["count"] for r in classes.groupBy(F.size("vector").alias("size")).count().where("count > 1").collect()}
+    if not counts:
+        return {}
+    # Lists stay as long as they are when the number of pivots grows with the root of the vectors.
+    rates = {size: min(1.0, min(65_535, max(64, math.isqrt(count))) / count) for size, count in counts.items()}
+    rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.size("vector")]
+    drawn = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < rate * (1 << 30)).orderBy(F.xxhash64("id"), "id")
+    vectors = drawn.select("vector").toArrow().column("vector").combine_chunks()
+    sizes = pc.list_value_length(vectors).to_numpy()
+    return {size: apart(unit(matrix(vectors.filter(pa.array(sizes == size)))), threshold) for size in sorted(counts)}
+
+
 def find_links(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` of ids, a < b, whose vectors share two pivots and reach the cosine.
+    """Pairs ``(a, b)`` of ids, a < b, whose vectors have one length, share two pivots and reach the cosine.
 
-    ``classes`` has ``id`` and ``vector``; the vectors are distinct, usable and
-    of one length.
+    ``classes`` has ``id`` and ``vector``; the vectors are distinct and usable.
     """
-    count = classes.count()
-    # Lists stay as long as they are when the number of pivots grows with the root of the vectors.
-    wanted = min(65_535, max(64, math.isqrt(count)))
-    drawn = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow().column("vector").combine_chunks()
-    if count < 2:
+    pivots = draw_pivots(classes, threshold)
+    if not pivots:
         return classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    described = settled(describe(classes, apart(unit(matrix(drawn)), threshold)), "pivot-index")
+    described = settled(describe(classes.where(F.size("vector").isin(list(pivots))), pivots), "pivot-index")
     ordered = F.array_sort("pivots")
     pairs = F.flatten(F.transform(ordered, lambda p, i: F.transform(
-        F.slice(ordered, i + 2, NEAREST), lambda q: p.cast("long") * 65_536 + q)))
+        F.slice(ordered, i + 2, NEAREST), lambda q: p.cast("long") * PLACES + q)))
     posted = described.select(F.explode(pairs).alias("list"), "id")
     lists = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     posted = described.select(F.explode(pairs).alias("list"), "id", "vector", "pivots").join(lists.drop("n"), "list")
@@ -105,7 +128,7 @@ def find_links(classes: DataFrame, threshold: float) -> DataFrame:
         some, others = linked.any(axis=1), linked.any(axis=0)
         left, right, linked = left[some], right[others], linked[some][:, others]
         # A pair is reported by the first list that both are in: they share no further pivot before its second one.
-        one, two = divmod(place, 65_536)
+        one, two = divmod(place, PLACES)
         sides = []
         both = np.intersect1d(near[left], near[right])
         both = both[(both < two) & (both != one)]
@@ -125,17 +148,15 @@ def find_links(classes: DataFrame, threshold: float) -> DataFrame:
 def link_embeddings(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
 
-    Links join vectors with a cosine of at least ``threshold``. Equal vectors
+    Links join vectors of one length with a cosine of at least ``threshold``. Equal vectors
     enter the index once and count as often as they occur. Vectors without a
     direction (null, zero, with null or non-finite components) or without a key
-    link with nothing and are kept; so do vectors whose length differs from the
-    most common one, but for their exact copies.
+    link with nothing and are kept.
     """
     rows = vectors.select(F.col(key).alias("id"), F.when(usable(F.col(vector)), F.col(vector)).alias("vector"))
     classes = settled(rows.where("id IS NOT NULL AND vector IS NOT NULL").groupBy("vector")
                       .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    size = classes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    links = settled(find_links(classes.where(F.size("vector") == (size["size"] if size else 0)), threshold), "vector-links")
+    links = settled(find_links(classes, threshold), "vector-links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = both.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
     classes = classes.join(linked, "id", "left").join(components(links), "id", "left").select(
