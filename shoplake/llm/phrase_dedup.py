@@ -1,10 +1,9 @@
-"""Removal of repeated word sequences by seed and extend.
+"""Removal of repeated word sequences, found by the hashes of windows around shared seeds.
 
 Seeds are winnowed anchors: the least hash among the short word strings of each
-window. Where two documents share a seed, the match is extended from it to both
-sides, up to every window of ``WINDOW`` words around it, and each such window is
-traced to the first document that holds it. Neighbouring matches join into
-maximal repeats, none shorter than a window.
+window. Where two documents share a seed, every window of ``WINDOW`` words around
+it is hashed and traced to the first document that holds an equal one.
+Neighbouring windows join into maximal repeats.
 """
 
 from __future__ import annotations
