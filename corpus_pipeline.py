@@ -14,7 +14,7 @@ from shoplake.llm.common import read_table, settled
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: without text or without a letter."""
+    """Drops documents without a letter or in none of the languages that the labelled ones have."""
     return language.keep_identified(docs)
 
 

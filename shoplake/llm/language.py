@@ -27,6 +27,10 @@ SAMPLE_DOCS = 2_000
 #: Context nodes kept on each level, the most frequent ones; bounds the model's size to about 30 MB.
 MAX_NODES = 30_000
 UNDETERMINED = "und"
+#: Share of the held-out documents that set what a text in a known language may cost, and how much more it may be.
+USUAL, MARGIN = 0.999, 1.25
+#: Bytes that cost nothing, as a few words tell too little to reject a text.
+SHORT = 16
 TEXT_BYTES = 2 << 20
 #: What stands before every text, so that its first bytes have a context of their own.
 BEFORE = b"\n" * ORDER
@@ -145,19 +149,12 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, text: str = "text", l
     return ContextTrees.from_counts(languages, seen, counts)
 
 
-def identify(docs: DataFrame, model: ContextTrees, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``.
-
-    The score is the probability of the language given the whole text when all
-    are equally likely before. A null text, one without a letter, or a model
-    without languages gives ``und`` and 0. Ties go to the first name.
-    """
-    if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def guess(spark: SparkSession, model: ContextTrees, text: Column) -> Column:
+    """The language of a text, its score (see ``identify``) and its cost: bits for each byte, of which ``SHORT`` are free."""
+    shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        trees, names, scores = shared.value, [], []
+        trees, names, scores, costs = shared.value, [], [], []
         for batch in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", TEXT_BYTES):
             padded = pc.binary_join_element_wise(BEFORE.decode(), pc.fill_null(batch.column("text"), ""), "")
             data, offsets = text_buffer(padded)
@@ -170,14 +167,30 @@ def identify(docs: DataFrame, model: ContextTrees, text: str = "text") -> DataFr
             chance = np.exp2(total.min(axis=1, keepdims=True) - total)
             names += [trees.languages[k] for k in best]
             scores.append(1 / chance.sum(axis=1))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([*scores, []]))], names=["lang", "score"])
+            costs.append(total.min(axis=1) / (np.diff(starts, axis=1)[:, 0] + SHORT))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *[pa.array(np.concatenate([*x, []])) for x in (scores, costs)]], names=["lang", "score", "cost"])
+
+    return F.arrow_udf(score, "lang string, score double, cost double")(text)
+
+
+def lettered(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
 
-    guess = F.arrow_udf(score, "lang string, score double")
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+def identify(docs: DataFrame, model: ContextTrees, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``.
+
+    The score is the probability of the language given the whole text when all
+    are equally likely before. A null text, one without a letter, or a model
+    without languages gives ``und`` and 0. Ties go to the first name.
+    """
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    known = lettered(F.col(text))
     fields = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return (docs.withColumn("_guess", guess(text)).select(
-        *fields, F.when(lettered, F.col("_guess.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(lettered, F.col("_guess.score")).otherwise(0.0).alias("score")))
+    return (docs.withColumn("_guess", guess(docs.sparkSession, model, F.col(text))).select(
+        *fields, F.when(known, F.col("_guess.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(known, F.col("_guess.score")).otherwise(0.0).alias("score")))
 
 
 def held_out(key: Column) -> Column:
@@ -198,7 +211,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, unchanged."""
-    model = train(docs.where(~held_out(F.col("doc_id"))))
-    own = docs.select([F.col(c).alias(f"_{c}") for c in docs.columns])  # apart from the columns that are added
-    return identify(own, model, "_text").where(F.col("lang_pred") != UNDETERMINED).select([F.col(f"_{c}").alias(c) for c in docs.columns])
+    """The documents in a language that the labelled ones teach, unchanged.
+
+    A text without a letter goes, and so does one that the model codes in more bits
+    than it has, if that is also over ``MARGIN`` times what all but the oddest
+    labelled documents cost that were held out. Where nothing is labelled, every
+    text with a letter stays.
+    """
+    apart = held_out(F.col("doc_id"))
+    model = train(docs.where(~apart))
+    docs = docs.where(lettered(F.col("text")))
+    if not model.languages:
+        return docs
+    cost = guess(docs.sparkSession, model, F.col("text"))["cost"]
+    usual = docs.where(apart & F.col("lang").isNotNull()).select(cost.alias("cost")).agg(F.percentile_approx("cost", USUAL, 10_000)).first()[0]
+    return docs if usual is None else docs.where(cost <= max(8.0, MARGIN * usual))
