@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_landing", "catalog_landing", "landing_files", "lineitem", "orders", "part")
+TABLES = ("txn_landing", "catalog_landing", "landing_files", "lineitem", "orders", "part", "documents")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
