@@ -65,6 +65,11 @@ RAW_SALES_TABLE = "raw_customer_transaction"
 RAW_CATALOG_TABLE = "raw_product_catalog"
 CURATED_SALES_TABLE = "tnx_customer"
 PRODUCT_TABLE = "mst_product"
+# Landed records that could not be converted, as they were landed.
+SALES_QUARANTINE_TABLE = "sales_quarantine"
+CATALOG_QUARANTINE_TABLE = "catalog_quarantine"
+# Partition column of every table: which load wrote the rows. Reads leave it out.
+LOAD_COLUMN = "load_id"
 
 _SALES_DDL = """(
     transaction_id STRING,
@@ -73,16 +78,42 @@ _SALES_DDL = """(
     quantity       INT,
     price          DOUBLE,
     timestamp      TIMESTAMP_NTZ,
-    load_date      DATE
-) USING parquet PARTITIONED BY (load_date)"""
+    load_date      DATE,
+    load_id        STRING
+) USING parquet PARTITIONED BY (load_date, load_id)"""
 
 _CATALOG_DDL = """(
     product_id   VARCHAR(128),
     product_name VARCHAR(128),
     category     VARCHAR(128),
     price        DOUBLE,
-    load_date    DATE
-) USING parquet PARTITIONED BY (load_date)"""
+    load_date    DATE,
+    load_id      STRING
+) USING parquet PARTITIONED BY (load_date, load_id)"""
+
+_SALES_QUARANTINE_DDL = """(
+    transaction_id STRING,
+    customer_id    STRING,
+    product_id     STRING,
+    quantity       INT,
+    price          DOUBLE,
+    timestamp      STRING,
+    source_file    STRING,
+    reason         STRING,
+    load_date      DATE,
+    load_id        STRING
+) USING parquet PARTITIONED BY (load_date, load_id)"""
+
+_CATALOG_QUARANTINE_DDL = """(
+    product_id   STRING,
+    product_name STRING,
+    category     STRING,
+    price        STRING,
+    source_file  STRING,
+    reasons      ARRAY<STRING>,
+    load_date    DATE,
+    load_id      STRING
+) USING parquet PARTITIONED BY (load_date, load_id)"""
 
 # Column definitions of each warehouse table, used by CREATE TABLE IF NOT EXISTS.
 TABLE_DDL = {
@@ -90,4 +121,6 @@ TABLE_DDL = {
     CURATED_SALES_TABLE: _SALES_DDL,
     RAW_CATALOG_TABLE: _CATALOG_DDL,
     PRODUCT_TABLE: _CATALOG_DDL,
+    SALES_QUARANTINE_TABLE: _SALES_QUARANTINE_DDL,
+    CATALOG_QUARANTINE_TABLE: _CATALOG_QUARANTINE_DDL,
 }
