@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import pieces, read_table
+from shoplake.llm.common import kept, pieces, read_table
 from shoplake.llm.words import REMEMBERED_WORDS, WordMemory
 
 #: The split pattern that the rank files are made for.
@@ -111,15 +111,8 @@ class RecursiveBpe:
                 yield b"".join(known[w][0] for w in words), b"".join(known[w][1] for w in words)
 
 
-_memories: dict[int, WordMemory] = {}
-
-
 def _memory(lines: bytes, pattern: str) -> WordMemory:
-    key = hash((lines, pattern))
-    if key not in _memories:
-        _memories.clear()
-        _memories[key] = WordMemory(RecursiveBpe(parse_ranks(lines), pattern).encode)
-    return _memories[key]
+    return kept("bpe", hash((lines, pattern)), lambda: WordMemory(RecursiveBpe(parse_ranks(lines), pattern).encode))
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, key: str = "doc_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 from shoplake.session import scratch_folder
 
 
+#: What this worker process keeps between tasks, by purpose.
+_kept: dict[str, tuple] = {}
+
+
+def kept(purpose: str, key, make: Callable):
+    """``make()``, kept in this process for later tasks that ask with the same ``key``.
+
+    A process serves every stage of a job, one after another. It keeps one purpose's
+    value at a time, so that no stage runs in the room that an earlier one left over.
+    """
+    if purpose not in _kept or _kept[purpose][0] != key:
+        _kept.clear()
+        _kept[purpose] = (key, make())
+    return _kept[purpose][1]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -255,7 +255,10 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, unchanged."""
+    """The documents that hold no benchmark passage, unchanged with all their columns.
+
+    Null texts hold none; rows that repeat a ``doc_id`` are judged each by its text.
+    """
     row = F.xxhash64("doc_id", "text")
-    found = find_benchmark(docs.select(row.alias("row"), "text"), benchmark, key="row").where("n_hit > 0").select(F.col("row").alias("_found")).distinct()
-    return docs.withColumn("_row", row).join(found, F.col("_row") == F.col("_found"), "left_anti").select(docs.columns)
+    found = find_benchmark(docs.select(row.alias("row"), "text"), benchmark, key="row").where("n_hit > 0").select("row").distinct()
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["row"], "left_anti")

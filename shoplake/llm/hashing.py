@@ -3,25 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
-from shoplake.llm.common import mixed, powers
+from shoplake.llm.common import kept, mixed, powers
 
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return powers(BASE, size), powers(pow(BASE, -1, 1 << 64), size)
-
-
 def base_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64, ``count`` at least."""
-    return _powers(1 << max(16, int(count).bit_length()))
+    size = 1 << max(16, int(count).bit_length())
+    return kept("powers", size, lambda: (powers(BASE, size), powers(pow(BASE, -1, 1 << 64), size)))
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:

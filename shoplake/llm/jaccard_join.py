@@ -204,6 +204,10 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, that with the smallest key; all others unchanged."""
-    found = join_similar(docs.select("doc_id", "text")).where("doc_id > component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One document of each group of near copies, that with the smallest key, and all others, with all their columns.
+
+    Texts without words and rows without a ``doc_id`` stay. Rows that share a
+    ``doc_id`` stay or go together.
+    """
+    found = join_similar(docs.select("doc_id", "text")).where("doc_id > component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(found, docs["doc_id"] == found["copy"], "left_anti")

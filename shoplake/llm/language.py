@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import pieces, read_table, text_buffer
+from shoplake.llm.common import kept, pieces, read_table, text_buffer
 
 ORDER = 3
 #: Labelled documents of each language that statistics come from, drawn by a hash.
@@ -31,7 +31,7 @@ UNDETERMINED = "und"
 USUAL, MARGIN = 0.999, 1.25
 #: Bytes that cost nothing, as a few words tell too little to reject a text.
 SHORT = 16
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 512 << 10
 #: What stands before every text, so that its first bytes have a context of their own.
 BEFORE = b"\n" * ORDER
 
@@ -129,11 +129,12 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, text: str = "text", l
         return ContextTrees([])
     languages = sorted(sizes)
     rate = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, sample_docs / sizes[name]))])
-    drawn = F.pmod(F.xxhash64(*[c for c in docs.columns if c != language]), F.lit(1 << 30)) < rate[F.col(language)] * (1 << 30)
+    drawn = F.pmod(F.xxhash64(*[f.name for f in docs.schema if f.name != language and "map<" not in f.dataType.simpleString()]), F.lit(1 << 30)) < rate[F.col(language)] * (1 << 30)
     rows = labelled.where(drawn).select(F.col(language).alias("language"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 4 * TEXT_BYTES):
+        kept("language", None, lambda: None)
+        for batch in pieces(batches, "text", 16 * TEXT_BYTES):
             for name in pc.unique(batch.column("language")).to_pylist():
                 texts = batch.column("text").filter(pc.equal(batch.column("language"), name)).to_pylist()
                 found = [grams(np.frombuffer(BEFORE + t.encode(), np.uint8)) for t in texts]
@@ -154,6 +155,7 @@ def guess(spark: SparkSession, model: ContextTrees, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
+        kept("language", None, lambda: None)
         trees, names, scores, costs = shared.value, [], [], []
         for batch in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", TEXT_BYTES):
             padded = pc.binary_join_element_wise(BEFORE.decode(), pc.fill_null(batch.column("text"), ""), "")

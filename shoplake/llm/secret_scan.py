@@ -134,7 +134,10 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int =
 
 
 def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every reported span of ``text`` replaced by a marker; other columns stay."""
+    """``docs`` with every reported span of ``text`` replaced by a marker; other columns stay as they are.
+
+    Null and empty texts stay; repeated rows are redacted alike.
+    """
     spans = scan(docs, key, text).where(F.size("spans") > 0).dropDuplicates([key, "digest"])
     # Text is kept from the furthest end so far to the next start; what overlaps leaves one marker.
     state = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<struct<a:bigint,b:bigint>>").alias("kept"))
@@ -145,11 +148,11 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
             (x["start"] >= s["end"]) | (F.size(s["kept"]) == 0),
             F.concat(s["kept"], F.array(F.struct(s["end"].alias("a"), F.greatest(x["start"], s["end"]).alias("b"))))).otherwise(s["kept"]).alias("kept")),
         lambda s: s["kept"])
-    spans = spans.select(F.col(key).alias("_key"), F.col("digest").alias("_digest"), kept.alias("_kept"))
-    body = F.col(text)
-    cleaned = F.array_join(F.transform("_kept", lambda x: F.substring(body, (x["a"] + 1).cast("int"), (x["b"] - x["a"]).cast("int"))), REDACTED)
-    joined = docs.join(spans, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_digest")), "left")
-    return joined.withColumn(text, F.when(F.col("_kept").isNotNull(), cleaned).otherwise(body)).select(docs.columns)
+    spans = spans.select(F.col(key).alias("key"), F.col("digest").alias("of"), kept.alias("kept"))
+    body = docs[text]
+    cleaned = F.array_join(F.transform(spans["kept"], lambda x: F.substring(body, (x["a"] + 1).cast("int"), (x["b"] - x["a"]).cast("int"))), REDACTED)
+    joined = docs.join(spans, docs[key].eqNullSafe(spans["key"]) & (F.xxhash64(body) == spans["of"]), "left")
+    return joined.select([F.when(spans["kept"].isNotNull(), cleaned).otherwise(body).alias(c) if c == text else docs[c] for c in docs.columns])
 
 
 def _joined(spans: Column) -> Column:
