@@ -44,7 +44,9 @@ def _memory(tokenizer_json: str) -> WordMemory:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
+        for token in tokenizer.get_added_tokens_decoder().values():
+            if token.lstrip or token.rstrip or any(c.isspace() for c in token.content):
+                raise ValueError(f"texts are encoded word by word, which the added token {token.content!r} does not allow")
 
         def encode(words: list[str]) -> Iterator[bytes]:
             for start in range(0, len(words), 10_000):
@@ -60,8 +62,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, key: str
                      text: str = "text") -> DataFrame:
     """``(key, n_tokens, ids)``: ids of each whole text and ``end_id``, packed.
 
-    A null text counts as empty and gives the end id alone. The tokenizer must
-    split its input at spaces the way byte-level patterns do.
+    Special tokens in a text get their ids, as the library does by default. A null
+    text counts as empty and gives the end id alone. The tokenizer must split its
+    input at spaces the way byte-level patterns do, and its added tokens must be
+    free of white space.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
