@@ -4,6 +4,8 @@
         --database warehouse --location s3://bucket/warehouse.db --date 2024-07-05
     python -m shoplake load-files --sales s3://bucket/in/sales.json --framing json_array \
         --catalog s3://bucket/in/catalog.csv --database ... --date 2024-07-05
+    python -m shoplake load-arrivals --files s3://bucket/in --manifest s3://bucket/files.parquet \
+        --database ... --date 2024-07-05
     python -m shoplake restart --landing ... --database ... --from-date 2024-03-01
     python -m shoplake reports --database ... --location ... --out s3://bucket/reports
 
@@ -20,6 +22,7 @@ import argparse
 import datetime as dt
 
 from shoplake.plans import daily
+from shoplake.plans.arrivals import load_arrived_files
 from shoplake.session import build_session
 from shoplake.sources.files import FRAMINGS
 from shoplake.sources.landing import read_landing_table
@@ -53,6 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("--date", type=_date, required=True, help="load date stamped on every row")
     files.add_argument("--mode", choices=("append", "replace"), default="append")
 
+    arrived = sub.add_parser("load-arrivals", help="load the files that arrived on a day into the raw tables")
+    arrived.add_argument("--files", required=True, help="landing folder")
+    arrived.add_argument("--manifest", required=True, help="Parquet with file_name, framing and arrived_at")
+    warehouse_args(arrived)
+    arrived.add_argument("--date", type=_date, required=True, action="append", help="day of arrival, stamped on every row (repeatable)")
+
     restart = sub.add_parser("restart", help="rerun from a stopped date in replace mode")
     restart.add_argument("--landing", required=True)
     warehouse_args(restart)
@@ -68,7 +77,10 @@ def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session()
     wh = Warehouse(spark, args.database, args.location)
-    if args.command != "reports":
+    if args.command == "load-arrivals":
+        result = load_arrived_files(wh, args.files, spark.read.parquet(args.manifest), args.date)
+        print(f"loaded {len(result.loaded)} file(s); rejected: {result.rejected}")
+    elif args.command != "reports":
         if args.command == "load-files":
             results = [daily.load_files(wh, args.date, args.sales, args.framing, args.catalog, args.mode)]
         else:
