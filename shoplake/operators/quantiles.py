@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-QUANTILE_SCHEMA = T.StructType([
-    T.StructField("p", T.DoubleType(), False),
-    T.StructField("value", T.DoubleType()),
-])
 
 # Sketch accuracy of the quantile passes: rank error at most N/ACCURACY.
 APPROX_ACCURACY = 10_000
-# Most values an exact quantile search brings to the driver at once.
-MAX_COLLECTED_VALUES = 100_000
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
@@ -40,113 +29,30 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
         F.col("p").cast("double").alias("p"), F.col("value").cast("double").alias("value"))
 
 
-def exact_quantiles(spark: SparkSession, df: DataFrame, column: str,
-                    probabilities: Sequence[float], accuracy: int = APPROX_ACCURACY,
-                    max_collect: int = MAX_COLLECTED_VALUES) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float], ranges: int | None = None) -> DataFrame:
     """Exact nearest-rank quantiles: the value at rank ceil(p*N), 1-based.
 
-    No task and no driver ever holds the whole column. Each target rank is
-    searched in a window of values that starts as the whole column: a
-    sketch over the window brackets the rank between two of its values, a
-    counting pass checks the bracket, and the window becomes the values
-    strictly between the bracket's ends. The sketch's rank error is at most
-    (window size)/accuracy, so every round shrinks a window by a factor of
-    about accuracy/4; a bracket that misses is widened fourfold. Once a
-    window holds at most ``max_collect`` values, its distinct values and
-    counts are the only rows that reach the driver, so the driver's share
-    stays bounded whatever N is. All ranks move together: a round is one
-    sketch job and one counting job, and the small windows are fetched in
-    one job. The column is persisted for the passes (a lost executor's
-    share is recomputed from lineage).
-    """
-    values = (df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        n = values.count()
-        probs = [float(p) for p in probabilities]
-        if n == 0:
-            return spark.createDataFrame([(p, None) for p in probs], QUANTILE_SCHEMA)
-        searches = [_RankSearch(max(1, math.ceil(Decimal(repr(p)) * n)), n, 2.0 / accuracy)
-                    for p in probs]
-        _resolve(values, searches, accuracy, max_collect)
-        return spark.createDataFrame([(p, s.value) for p, s in zip(probs, searches)],
-                                     QUANTILE_SCHEMA)
-    finally:
-        values.unpersist()
-
-
-@dataclass
-class _RankSearch:
-    """The search for one rank: the open window (lo, hi) (None = unbounded),
-    how many values lie under it and in it, and the sketch slack."""
-
-    rank: int
-    size: int
-    slack: float
-    below: int = 0
-    lo: float | None = None
-    hi: float | None = None
-    value: float | None = None
-    done: bool = False
+    The distinct values and their counts are dealt out by range. The counts of the
+    ranges tell in which one a rank lies and how many values lie below it, and only
+    those ranges are ordered. So a task orders one range at most, and nothing comes
+    to the driver. ``ranges`` is their number; the session's shuffle partitions
+    decide if it is None.
 
-    def window(self) -> Column:
-        cond = F.lit(True)
-        if self.lo is not None:
-            cond = cond & (F.col("v") > self.lo)
-        if self.hi is not None:
-            cond = cond & (F.col("v") < self.hi)
-        return cond
-
-
-def _resolve(values: DataFrame, searches: list[_RankSearch], accuracy: int,
-             max_collect: int) -> None:
-    while True:
-        active = [s for s in searches if not s.done]
-        if not active:
-            return
-        small = [s for s in active if s.size <= max_collect]
-        if small:
-            inside = small[0].window()
-            for s in small[1:]:
-                inside = inside | s.window()
-            counts = sorted((r["v"], r["c"]) for r in values.where(inside).groupBy("v")
-                            .agg(F.count(F.lit(1)).alias("c")).collect())
-            for s in small:
-                seen = s.below
-                for v, c in counts:
-                    if (s.lo is None or v > s.lo) and (s.hi is None or v < s.hi):
-                        seen += c
-                        if seen >= s.rank:
-                            s.value, s.done = v, True
-                            break
-                if not s.done:
-                    raise AssertionError("rank outside the counted window")
-        big = [s for s in active if s.size > max_collect]
-        if not big:
-            continue
-        sketches = values.agg(*[
-            F.percentile_approx(F.when(s.window(), F.col("v")),
-                                [min(1.0, max(0.0, t - s.slack)), min(1.0, max(0.0, t + s.slack))],
-                                accuracy).alias(f"q{i}")
-            for i, (s, t) in enumerate((s, (s.rank - s.below) / s.size) for s in big)]).first()
-        brackets = [sketches[f"q{i}"] for i in range(len(big))]
-        stats = values.agg(*[
-            agg for i, (s, (a, b)) in enumerate(zip(big, brackets)) for agg in (
-                F.count(F.when(s.window() & (F.col("v") < a), 1)).alias(f"lt_a{i}"),
-                F.count(F.when(s.window() & (F.col("v") == a), 1)).alias(f"eq_a{i}"),
-                F.count(F.when(s.window() & (F.col("v") <= b), 1)).alias(f"le_b{i}"),
-                F.count(F.when(s.window() & (F.col("v") == b), 1)).alias(f"eq_b{i}"))]).first()
-        for i, (s, (a, b)) in enumerate(zip(big, brackets)):
-            lt_a, eq_a = stats[f"lt_a{i}"], stats[f"eq_a{i}"]
-            le_b, eq_b = stats[f"le_b{i}"], stats[f"eq_b{i}"]
-            r = s.rank - s.below
-            if r <= lt_a or r > le_b:
-                s.slack *= 4
-            elif r <= lt_a + eq_a:
-                s.value, s.done = a, True
-            elif r > le_b - eq_b:
-                s.value, s.done = b, True
-            else:
-                s.below += lt_a + eq_a
-                s.size = le_b - eq_b - lt_a - eq_a
-                s.lo, s.hi = a, b
+    NULL values are ignored; with no values every quantile is NULL. One row for each
+    probability, ``p`` and ``value``.
+    """
+    counts = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL").groupBy("v").agg(F.count("*").alias("n"))
+    dealt = counts.repartitionByRange(ranges, "v") if ranges else counts.repartitionByRange("v")
+    # Written, as the bounds of the ranges are drawn anew when a lost task is repeated.
+    values = dealt.select("v", "n", F.spark_partition_id().alias("part")).checkpoint()
+
+    below = Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    sizes = (values.groupBy("part").agg(F.min("v").alias("low"), F.sum("n").alias("size"))
+             .withColumns({"below": F.coalesce(F.sum("size").over(below), F.lit(0)), "total": F.sum("size").over(Window.partitionBy())}))
+    probs = [float(p) for p in probabilities]
+    ranks = F.array(*[F.struct(F.lit(p).alias("p"), F.greatest(F.lit(1), F.ceil(F.lit(Decimal(repr(p))) * F.col("total").cast("decimal(19,0)"))).cast("long").alias("rank"))
+                      for p in probs])
+    sought = sizes.select("part", "below", "size", F.inline(ranks)).where("rank > below AND rank <= below + size")
+    up_to = F.col("below") + F.sum("n").over(Window.partitionBy("p").orderBy("v"))
+    found = values.join(sought, "part").withColumn("up_to", up_to).where("up_to >= rank").groupBy("p").agg(F.min("v").alias("value"))
+    return df.sparkSession.createDataFrame([(p,) for p in probs], "p DOUBLE").join(found, "p", "left")

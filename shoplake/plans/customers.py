@@ -84,10 +84,9 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     return best.select(F.col("rank").cast("int"), "customer_id", "spend", "sales")
 
 
-def order_value_quantiles(spark: SparkSession, sales: DataFrame) -> DataFrame:
+def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """Exact nearest-rank quantiles of customers' average order values."""
-    return exact_quantiles(spark, average_order_value(sales), "average_order",
-                           ORDER_VALUE_PROBABILITIES)
+    return exact_quantiles(average_order_value(sales), "average_order", ORDER_VALUE_PROBABILITIES)
 
 
 def approx_order_value_quantiles(sales: DataFrame) -> DataFrame:
@@ -181,7 +180,7 @@ def run_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return order_value_quantiles(spark, model_at(spark, folder).sales)
+    return order_value_quantiles(model_at(spark, folder).sales)
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,35 +34,35 @@ def nearest_rank(values, p):
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float)), max_size=60))
 def test_exact_quantiles_match_brute_force(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
-    got = {r.p: r.value for r in exact_quantiles(spark, df, "v", PROBS).collect()}
+    got = {r.p: r.value for r in exact_quantiles(df, "v", PROBS).collect()}
     assert got == {p: nearest_rank(values, p) for p in PROBS}
 
 
-def test_exact_quantiles_with_heavy_ties_and_small_sketch(spark):
+def test_exact_quantiles_with_heavy_ties_and_more_ranges_than_values(spark):
     rng = random.Random(7)
     values = [float(rng.choice([1, 2, 2, 3, 3, 3, 100])) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
-    got = {r.p: r.value for r in exact_quantiles(spark, df, "v", PROBS, accuracy=50).collect()}
+    got = {r.p: r.value for r in exact_quantiles(df, "v", PROBS, ranges=50).collect()}
     assert got == {p: nearest_rank(values, p) for p in PROBS}
 
 
 @settings(max_examples=6, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(-20, 20).map(float)), min_size=1, max_size=200))
-def test_exact_quantiles_narrow_when_the_window_is_over_the_collect_bound(spark, values):
+def test_exact_quantiles_over_many_small_ranges(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
     got = {r.p: r.value for r in
-           exact_quantiles(spark, df, "v", PROBS, accuracy=10, max_collect=3).collect()}
+           exact_quantiles(df, "v", PROBS, ranges=30).collect()}
     assert got == {p: nearest_rank(values, p) for p in PROBS}
 
 
-def test_exact_quantiles_narrow_over_wide_spread_and_one_hot_value(spark):
+def test_exact_quantiles_over_wide_spread_and_one_hot_value(spark):
     rng = random.Random(11)
     # one value holds a third of the rows; the rest spread widely
     values = [7.0 if i % 3 == 0 else rng.uniform(-1e6, 1e6) for i in range(4000)]
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
     probs = (0.001, 0.3, 0.5, 0.9, 0.99, 1.0)
     got = {r.p: r.value for r in
-           exact_quantiles(spark, df, "v", probs, accuracy=20, max_collect=50).collect()}
+           exact_quantiles(df, "v", probs, ranges=100).collect()}
     assert got == {p: nearest_rank(values, p) for p in probs}
 
 
