@@ -51,12 +51,6 @@ SALE_FILE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
-# Declared schema for reading landed catalog files (CSV): every field is text,
-# the price included, so the sentinel and junk can be told apart.
-CATALOG_FILE_SCHEMA = T.StructType([
-    T.StructField(name, T.StringType()) for name in CATALOG_RECORD_COLUMNS
-])
-
 # Longest text the warehouse tables accept in a catalog column.
 MAX_TEXT_LENGTH = 128
 
