@@ -156,7 +156,7 @@ SELECT b.product_id, b.valid_from AS changed_on, a.price AS old_price, b.price A
        a.rate AS old_units_per_day, b.rate AS new_units_per_day
 FROM rates a JOIN rates b ON a.product_id = b.product_id AND a.valid_to = b.valid_from"""
 
-WEEKLY_PRODUCT_DEMAND_SQL = SETTLED_TABLES_SQL + """,
+WEEKLY_DEMAND_TABLES_SQL = SETTLED_TABLES_SQL + """,
 dated AS (SELECT product_id, CAST(date_trunc('week', timestamp) AS DATE) AS week_start, quantity
           FROM settled WHERE product_id IS NOT NULL AND timestamp IS NOT NULL),
 weeks AS (SELECT product_id, CAST(UNNEST(generate_series(
@@ -164,7 +164,10 @@ weeks AS (SELECT product_id, CAST(UNNEST(generate_series(
               INTERVAL 7 DAY)) AS DATE) AS week_start
           FROM dated GROUP BY product_id),
 demand AS (SELECT w.product_id, w.week_start, CAST(COALESCE(SUM(d.quantity), 0) AS BIGINT) AS units
-           FROM weeks w LEFT JOIN dated d USING (product_id, week_start) GROUP BY ALL)
-SELECT *, AVG(units) OVER (PARTITION BY product_id ORDER BY week_start
-                           ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS expected_units
-FROM demand"""
+           FROM weeks w LEFT JOIN dated d USING (product_id, week_start) GROUP BY ALL),
+expected AS (SELECT *, AVG(units) OVER (PARTITION BY product_id ORDER BY week_start
+                                        ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS expected_units
+             FROM demand)
+"""
+
+WEEKLY_PRODUCT_DEMAND_SQL = WEEKLY_DEMAND_TABLES_SQL + "SELECT * FROM expected"

@@ -64,6 +64,8 @@ SALES_QUARANTINE_TABLE = "sales_quarantine"
 CATALOG_QUARANTINE_TABLE = "catalog_quarantine"
 # Partition column of every table: which load wrote the rows. Reads leave it out.
 LOAD_COLUMN = "load_id"
+# Partition column of tables that are updated by key: the hash part of the key. Reads leave it out.
+PART_COLUMN = "hash_part"
 
 _SALES_DDL = """(
     transaction_id STRING,
