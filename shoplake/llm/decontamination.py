@@ -27,8 +27,10 @@ SEGMENT_BYTES = 8 << 20
 TEXT_BYTES = 1 << 20
 #: Passages that are looked up together; more are taken in turns, so that what tasks receive stays small.
 ITEMS_PER_TURN = 20_000
-#: An item is near where its rarest terms stand within so many words.
+#: An item is near where all but one of its rarest terms stand within so many words of another.
 NEAR_TERMS, NEAR_WORDS = 4, 30
+#: Places of terms that a task looks around at a time, which bounds its memory.
+PLACES_AT_ONCE = 2_000_000
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -143,24 +145,60 @@ def find_phrases(segment: Segment, windows: np.ndarray, rarity: np.ndarray) -> t
     return possible[of], start
 
 
-def find_near(segment: Segment, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number and place of the rarest term wherever all terms of a row of ``rare`` stand close by."""
-    possible = np.flatnonzero((segment.count[rare] > 0).all(axis=1)) if len(rare) else np.zeros(0, np.int64)
-    if not len(possible):
-        return possible, possible
-    places, of = segment.postings(rare[possible, 0])
-    for k in range(1, rare.shape[1]):
-        kept = segment.holds(rare[possible[of], k], places - NEAR_WORDS, places + NEAR_WORDS)
-        places, of = places[kept], of[kept]
-    return possible[of], places
+@dataclass
+class RareTerms:
+    """For each item that can be near, the rarest of its terms that occur, -1 after
+    the last, and how many of them must stand together."""
+
+    owner: np.ndarray
+    terms: np.ndarray
+    needed: np.ndarray
+
+    @classmethod
+    def of(cls, lists: list[np.ndarray], rarity: np.ndarray) -> RareTerms:
+        rows = []
+        for k, words in enumerate(lists):
+            terms = np.unique(words)
+            # An item of few terms must be there with all of them.
+            needed = NEAR_TERMS - 1 if len(terms) >= NEAR_TERMS else len(terms)
+            occurring = terms[rarity[terms] > 0]
+            rare = occurring[np.argsort(rarity[occurring], kind="stable")][:NEAR_TERMS]
+            if len(terms) and len(rare) >= needed:
+                rows.append([k, needed, *rare, *[-1] * (NEAR_TERMS - len(rare))])
+        table = np.array(rows, np.int64).reshape(-1, NEAR_TERMS + 2)
+        return cls(table[:, 0], table[:, 2:], table[:, 1])
+
+
+def find_near(segment: Segment, rare: RareTerms, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Rows ``(document, item)`` wherever enough of an item's rare terms stand close by.
+
+    One of them may be missing, so the places of the rarest and of the second are looked
+    around, up to the ends of their documents, which start at ``first`` and have ``counts`` words.
+    """
+    there = (rare.terms >= 0) & (segment.count[rare.terms] > 0)
+    possible = np.flatnonzero(there.sum(axis=1) >= rare.needed)
+    found = [np.zeros((0, 2), np.int64)]
+    for anchor in (0, 1):
+        rows = possible[there[possible, anchor]]
+        turn = np.cumsum(segment.count[rare.terms[rows, anchor]]) // PLACES_AT_ONCE
+        for some in np.split(rows, np.flatnonzero(np.diff(turn)) + 1):
+            places, of = segment.postings(rare.terms[some, anchor])
+            of, doc = some[of], np.searchsorted(first, places, "right") - 1
+            low, high = np.maximum(places - NEAR_WORDS, first[doc]), np.minimum(places + NEAR_WORDS, first[doc] + counts[doc] - 1)
+            together = np.zeros(len(of), np.int64)
+            for terms in rare.terms[of].T:
+                together += (terms >= 0) & segment.holds(np.maximum(terms, 0), low, high)
+            kept = together >= rare.needed[of]
+            found.append(np.unique(np.stack([doc[kept], rare.owner[of[kept]]], axis=1), axis=0))
+    return np.concatenate(found)
 
 
 def look_up(index: DataFrame, items: list, texts: pa.Array, window: int = WINDOW) -> DataFrame:
     """``(segment, doc, words, items, near)`` for each document that holds or comes near one of the items.
 
     ``doc`` counts the documents of a segment, ``words`` lists the words inside
-    phrases, ``items`` the items with phrases there, ``near`` those whose rarest
-    terms stand close together.
+    phrases, ``items`` the items with phrases there, ``near`` those of which all but
+    one of the rarest terms that occur anywhere stand close together.
     """
     spark, passages = index.sparkSession, Passages.of(items, texts, window)
     shared = spark.sparkContext.broadcast(passages)
@@ -178,14 +216,7 @@ def look_up(index: DataFrame, items: list, texts: pa.Array, window: int = WINDOW
     counted = index.select("terms", "ends").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     rarity = np.zeros(len(passages.terms), np.int64)
     rarity[counted["term"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-    rare, owner = [], []
-    for k, terms in enumerate(passages.lists):
-        if len(terms):
-            terms = np.unique(terms)
-            terms = terms[np.argsort(rarity[terms], kind="stable")][:NEAR_TERMS]
-            rare.append(np.concatenate([terms, np.repeat(terms[:1], NEAR_TERMS - len(terms))]))
-            owner.append(k)
-    rare = np.array(rare, np.int64).reshape(-1, NEAR_TERMS)
+    rare = RareTerms.of(passages.lists, rarity)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = shared.value
@@ -197,14 +228,13 @@ def look_up(index: DataFrame, items: list, texts: pa.Array, window: int = WINDOW
                 window, start = find_phrases(segment, given.windows, rarity)
                 size = (given.windows >= 0).sum(axis=1)[window]
                 hit = np.unique(np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum()))
-                near, place = find_near(segment, rare)
                 found: dict[int, tuple[list, set, set]] = {}
                 for doc, word in zip(np.searchsorted(first, hit, "right") - 1, hit, strict=True):
                     found.setdefault(int(doc), ([], set(), set()))[0].append(int(word - first[doc]))
                 for doc, k in set(zip((np.searchsorted(first, start, "right") - 1).tolist(), given.item[window].tolist(), strict=True)):
                     found[doc][1].add(k)
-                for doc, k in set(zip((np.searchsorted(first, place, "right") - 1).tolist(), near.tolist(), strict=True)):
-                    found.setdefault(doc, ([], set(), set()))[2].add(owner[k])
+                for doc, k in find_near(segment, rare, first, counts).tolist():
+                    found.setdefault(doc, ([], set(), set()))[2].add(k)
                 docs = sorted(found)
                 names = [[[given.items[k] for k in sorted(found[d][part])] for d in docs] for part in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
@@ -221,7 +251,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
 
     A word is hit when it lies in an occurrence of ``WINDOW`` consecutive words
     of an item, or of a whole item with fewer. ``items`` (as strings, sorted) have
-    such an occurrence; ``near_items`` have their rarest terms close together.
+    such an occurrence. ``near_items`` have ``NEAR_TERMS - 1`` of their ``NEAR_TERMS`` rarest
+    words close together, so they are found when words were replaced; words that no
+    text holds don't count, and an item of fewer different words needs all of them.
     Null texts have no words; null item ids are left out of the lists but their
     text is looked up. Rows that repeat a key keep a row each.
     """
