@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import kept, pieces, read_table, text_buffer
 
 ORDER = 3
-#: Labelled documents of each language that statistics come from, drawn by a hash.
+#: Labelled documents of each language that statistics come from, drawn by a hash. Every context in them is kept.
 SAMPLE_DOCS = 2_000
-#: Context nodes kept on each level, the most frequent ones; bounds the model's size to about 30 MB.
-MAX_NODES = 30_000
 UNDETERMINED = "und"
 #: Share of the held-out documents that set what a text in a known language may cost, and how much more it may be.
 USUAL, MARGIN = 0.999, 1.25
@@ -45,12 +43,38 @@ def grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
+@dataclass
+class Children:
+    """Which bytes follow each node of a level: a bit for each byte, in four words a node.
+
+    Children are numbered from 1 in the order of their parents and bytes, so the bits
+    below a child's own, added to the ``first`` child of its word, give its number.
+    """
+
+    words: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, parents: np.ndarray, following: np.ndarray, count: int) -> Children:
+        """``parents``, ascending, and the byte ``following`` each; ``count`` nodes in all."""
+        slot = parents * 4 + (following >> 6)
+        words = np.zeros(count * 4, np.uint64)
+        np.bitwise_or.at(words, slot, np.uint64(1) << (following & 63).astype(np.uint64))
+        return cls(words, np.searchsorted(slot, np.arange(count * 4)).astype(np.int32) + 1)
+
+    def find(self, parents: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The child of each parent for a byte, 0 where it has none."""
+        slot, bit = parents * 4 + (following >> 6), np.uint64(1) << (following & 63).astype(np.uint64)
+        word = self.words[slot]
+        return np.where(word & bit, self.first[slot] + np.bitwise_count(word & (bit - np.uint64(1))), 0).astype(np.int32)
+
+
 @dataclass
 class ContextTrees:
     """Frozen statistics: ``step[k]`` finds the node of k + 1 bytes, ``cost[k]`` and ``escape[k]`` hold bits by node and language."""
 
     languages: list[str]
-    step: list[np.ndarray] = field(default_factory=list)
+    step: list[Children] = field(default_factory=list)
     cost: list[np.ndarray] = field(default_factory=list)
     escape: list[np.ndarray] = field(default_factory=list)
 
@@ -75,8 +99,8 @@ class ContextTrees:
                 escape = np.where(sums > 0, -np.log2(kinds / (sums + kinds)), 0.0)
                 direct = -np.log2(total / (sums + kinds)[of])
             if k:
-                kept = np.sort(np.argsort(-total.sum(axis=1), kind="stable")[:MAX_NODES])
-                kept = kept[np.isin(strings[kept] >> np.uint32(8), shorter) & np.isin(strings[kept] & np.uint32((1 << 8 * k) - 1), shorter)]
+                # All but those that begin before a text, where no shorter string ends.
+                kept = np.flatnonzero(np.isin(strings >> np.uint32(8), shorter) & np.isin(strings & np.uint32((1 << 8 * k) - 1), shorter))
                 tail = np.searchsorted(shorter, strings[kept] & np.uint32((1 << 8 * k) - 1)) + 1
                 head = np.searchsorted(shorter, strings[kept] >> np.uint32(8)) + 1
             else:
@@ -84,8 +108,7 @@ class ContextTrees:
             # Node 0 stands for every string that is not in the tree.
             cost = np.zeros((len(kept) + 1, len(languages)), np.float32)
             cost[1:] = np.where(total[kept] > 0, direct[kept], escape[of[kept]] + below[tail])
-            step = np.zeros((len(shorter) + 1) * 256, np.int32)
-            step[head * 256 + (strings[kept] & np.uint32(255)).astype(int)] = np.arange(1, len(kept) + 1)
+            step = Children.of(head, (strings[kept] & np.uint32(255)).astype(np.int64), len(shorter) + 1)
             leave = np.zeros((len(shorter) + 1, len(languages)), np.float32)
             if k:
                 known = np.isin(context, shorter)
@@ -103,7 +126,7 @@ class ContextTrees:
         node, paths = np.zeros(len(data), np.int32), []
         for step in self.step:
             before = np.concatenate([[0], node[:-1]]) if paths else node
-            node = step[before * 256 + data]
+            node = step.find(before, data)
             paths.append((before, node))
         out = self.cost[-1][node[ORDER:]]
         at, owed = np.flatnonzero(node[ORDER:] == 0), 0.0
