@@ -153,13 +153,17 @@ def listed_vs_sold_by_category(products: DataFrame, sales: DataFrame) -> DataFra
 def unlisted_product_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales of products no product row lists (a padded or lower-case
     variant of a listed id counts as unlisted); NULL ids are one group.
-    Sales are aggregated per product first, then anti-joined."""
+
+    Sales are aggregated per product first, then joined. This is an outer join,
+    as Spark may move an anti join below the aggregation, where all sales of a
+    product meet in one task."""
     per_product = sales.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sales"),
         zero_if_null(F.sum(amount())).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"))
-    listed = products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    return per_product.join(listed, "product_id", "left_anti")
+    listed = (products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+              .withColumn("listed", F.lit(True)))
+    return per_product.join(listed, "product_id", "left").where("listed IS NULL").drop("listed")
 
 
 def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:

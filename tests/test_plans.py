@@ -6,7 +6,7 @@ from conftest import DAY, sales_landing
 
 from shoplake.plans import daily
 from shoplake.plans.model import model_at
-from shoplake.plans.reports import revenue_by_category, top_products
+from shoplake.plans.reports import revenue_by_category, top_products, unlisted_product_sales
 from shoplake.schemas import RAW_SALES_TABLE
 
 
@@ -39,6 +39,15 @@ def test_sales_are_aggregated_before_the_pairing_join(spark, data_dir):
     assert p.count("partial_sum") >= 2
 
 
+def test_sales_are_added_up_before_listed_products_are_taken_out(spark):
+    # Ranges have a known small size, at which Spark moves an anti join below the aggregation.
+    sales = spark.range(9).selectExpr("concat('P', id % 3) AS product_id", "1 AS quantity", "2.0D AS price", "'C1' AS customer_id")
+    df = unlisted_product_sales(spark.range(2).selectExpr("concat('P', id) AS product_id"), sales)
+    tree = df._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Join") < tree.index("Aggregate")
+    assert [tuple(r) for r in df.collect()] == [("P2", 3, 6.0, 1)]
+
+
 def test_rejected_batches_are_broadcast_not_shuffled_with_the_rows(spark, data_dir):
     m = model_at(spark, f"{data_dir}/sf0.001")
     assert "BroadcastHashJoin" in plan(m.raw_sales) and "LeftAnti" in plan(m.raw_sales)
