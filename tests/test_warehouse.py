@@ -71,3 +71,9 @@ def test_columns_bind_by_name_and_lengths_are_checked(spark):
     with pytest.raises(Exception, match="LENGTH"):
         wh.write(TABLE, products(spark, ("p" * 129, D1)), [D1])
     assert wh.table(TABLE).count() == 1
+
+
+def test_tables_are_written_with_zstd(spark):
+    wh = fresh_warehouse(spark, "codec")
+    wh.write(TABLE, products(spark, ("a", D1), ("b", D2)), [D1, D2])
+    assert {f.split(".", 1)[1] for f in wh.table(TABLE).inputFiles()} == {"c000.zstd.parquet"}
